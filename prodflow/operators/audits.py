@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from prodflow.functions import json_record as J
 from prodflow.functions.pandas_steps import canonical_brand_texts
@@ -176,7 +177,7 @@ def rows_per_partition(lines: DataFrame) -> DataFrame:
     )
 
 
-canonical_brand = F.pandas_udf(canonical_brand_texts, "string")
+canonical_brand = F.pandas_udf(canonical_brand_texts, StringType())
 
 
 def brand_spelling_variants(products: DataFrame) -> DataFrame:
