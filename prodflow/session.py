@@ -51,6 +51,7 @@ def build_session(master: str | None = None, app_name: str = "prodflow", **conf:
         **RECOMMENDED_SQL_CONF,
         **REQUIRED_SQL_CONF,
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         **conf,
