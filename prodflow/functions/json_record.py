@@ -45,7 +45,16 @@ def json_value(text: Column | str) -> Column:
     """
     text = _col(text)
     seal = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n,"), seal.cast("string"), F.lit("]")))
+    return unsealed_value(F.try_parse_json(sealed_text(text, seal)), seal)
+
+
+def sealed_text(text: Column, seal: Column) -> Column:
+    """The text as the first element of an array whose last element is ``seal``."""
+    return F.concat(F.lit("["), text, F.lit("\n,"), seal.cast("string"), F.lit("]"))
+
+
+def unsealed_value(wrapped: Column, seal: Column) -> Column:
+    """The first element of a parsed sealed array when the seal sits in place."""
     sealed = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, F.lit(False))
     return F.when(sealed, F.variant_get(wrapped, "$[0]", "variant"))
 
@@ -88,15 +97,23 @@ def has_value(rec: Column | str, key: str) -> Column:
     return v.isNotNull() & ~is_json_null(v)
 
 
+def text_value(value: Column, t: Column | None = None) -> Column:
+    """The value when it is JSON text, unchanged; null for any other value."""
+    t = value_type(value) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def text_field(rec: Column | str, key: str) -> Column:
     """The value of a key when it is JSON text, unchanged; null for any other value."""
-    v = field(rec, key)
-    return F.when(value_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return text_value(field(rec, key))
 
 
-def id_value(value: Column) -> Column:
-    """A JSON integer, or text of only decimal digits, as BIGINT; null otherwise."""
-    t = value_type(value)
+def id_value(value: Column, t: Column | None = None) -> Column:
+    """A JSON integer, or text of only decimal digits, as BIGINT; null otherwise.
+
+    ``t`` is the value's type when already computed.
+    """
+    t = value_type(value) if t is None else t
     as_text = F.try_variant_get(value, "$", "string")
     return (
         F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
@@ -118,14 +135,15 @@ def resolve_numeric_text(text: Column) -> Column:
     return F.when(text.rlike(NUMERIC_TEXT), trimmed.try_cast("double"))
 
 
-def price_value(value: Column) -> Column:
+def price_value(value: Column, t: Column | None = None) -> Column:
     """Settle one price value into a DOUBLE.
 
     A JSON number gives its value; JSON text that is a decimal number after
     trimming gives that number ("1299.00" gives 1299.0); any other text,
-    booleans, objects, arrays, JSON null and missing keys give null.
+    booleans, objects, arrays, JSON null and missing keys give null.  ``t`` is
+    the value's type when already computed.
     """
-    t = value_type(value)
+    t = value_type(value) if t is None else t
     as_text = F.try_variant_get(value, "$", "string")
     return (
         F.when(is_numeric_type(t), F.try_variant_get(value, "$", "double"))

@@ -16,9 +16,36 @@ from prodflow.functions import json_record as J
 REC = "rec"
 
 
+def with_json_value(df: DataFrame, text_col: str, out_col: str, objects_only: bool = False) -> DataFrame:
+    """Add ``out_col``: the text parsed as exactly one JSON value (or object), else null.
+
+    The text is parsed once, in its own projection; the checks that follow read
+    the parsed column, so Spark does not repeat the parse for each use.
+    """
+    text = F.col(text_col)
+    staged = df.withColumn("_seal", F.xxhash64(text)).withColumn(
+        "_wrapped", F.try_parse_json(J.sealed_text(text, F.col("_seal")))
+    )
+    value = J.unsealed_value(F.col("_wrapped"), F.col("_seal"))
+    if objects_only:
+        value = F.when(J.looks_like_object(text), value)
+    return staged.withColumn(out_col, value).drop("_seal", "_wrapped")
+
+
 def parse_records(df: DataFrame, text_col: str = "line", rec_col: str = REC) -> DataFrame:
-    """Rows whose text is one JSON object, with the object in ``rec_col``."""
-    return df.withColumn(rec_col, J.json_object(F.col(text_col))).where(F.col(rec_col).isNotNull())
+    """Rows whose text is one JSON object, with the object in ``rec_col``.
+
+    Rows are dropped by exploding a zero-or-one element array rather than by a
+    filter, so the optimizer cannot push the test below the parse and run the
+    parse twice.
+    """
+    parsed = with_json_value(df, text_col, "_rec", objects_only=True)
+    return parsed.select(
+        *[c for c in df.columns if c != rec_col], F.explode(F.array_compact(F.array("_rec"))).alias(rec_col)
+    )
+
+
+_FIELD_KEYS = {"Company": "_v_company", "OpSys": "_v_opsys", "laptop_ID": "_v_id", "Price_euros": "_v_price"}
 
 
 def product_columns(rec: Column | str = REC) -> list[Column]:
@@ -33,9 +60,32 @@ def product_columns(rec: Column | str = REC) -> list[Column]:
 
 
 def with_product_fields(df: DataFrame, rec: str = REC, keep: list[str] | None = None) -> DataFrame:
-    """Project the product fields, keeping the listed columns of ``df`` in front."""
-    keep = keep or []
-    return df.select(*[F.col(c) for c in keep], *product_columns(rec))
+    """Project the product fields, keeping the listed columns of ``df`` in front.
+
+    The four values are looked up in the record once, their types computed
+    once, then typed, in three projections; Spark prunes the fields a query
+    does not use.
+    """
+    keep = [F.col(c) for c in (keep or [])]
+    values = df.select(*keep, *[J.field(rec, k).alias(v) for k, v in _FIELD_KEYS.items()])
+    typed = values.select(
+        "*", *[J.value_type(F.col(v)).alias(f"{v}_t") for v in _FIELD_KEYS.values()]
+    )
+
+    def v(name: str) -> Column:
+        return F.col(name)
+
+    def t(name: str) -> Column:
+        return F.col(f"{name}_t")
+
+    return typed.select(
+        *keep,
+        J.text_value(v("_v_company"), t("_v_company")).alias("Company"),
+        J.text_value(v("_v_opsys"), t("_v_opsys")).alias("OpSys"),
+        J.id_value(v("_v_id"), t("_v_id")).alias("laptop_ID"),
+        (v("_v_id").isNotNull() & (t("_v_id") != "VOID")).alias("has_id"),
+        J.price_value(v("_v_price"), t("_v_price")).alias("Price_euros"),
+    )
 
 
 def products_from_lines(df: DataFrame, text_col: str = "line", keep: list[str] | None = None) -> DataFrame:
