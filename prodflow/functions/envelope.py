@@ -88,6 +88,24 @@ def stamp_record(rec: Column, stamp: str, key: str = STAMP_KEY) -> Column:
     return F.to_json(stamped)
 
 
+def stamp_text(text: Column, rec: Column, stamp: str, key: str = STAMP_KEY) -> Column:
+    """The validated object text with ``key`` set to ``stamp``.
+
+    When the object does not hold the key yet, the pair is written in before the
+    closing brace, so the rest of the text is kept byte for byte and nothing is
+    re-serialized.  When it does, the object is rebuilt from its top-level map
+    so that the old value is replaced and the key appears once.
+    """
+    pair = f'"{key}": "{stamp}"'
+    body = F.regexp_replace(text, r"\}[ \t\r\n]*$", "")
+    empty = text.rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$")
+    spliced = (
+        F.when(empty, F.lit("{" + pair + "}"))
+        .otherwise(F.concat(body, F.lit(", " + pair + "}")))
+    )
+    return F.when(J.field(rec, key).isNull(), spliced).otherwise(stamp_record(rec, stamp, key))
+
+
 def serialize_record(rec: Column) -> Column:
     """A variant or map/struct record as compact JSON text, JSON nulls kept."""
     return F.to_json(rec, {"ignoreNullFields": "false"})
@@ -95,7 +113,7 @@ def serialize_record(rec: Column) -> Column:
 
 def encode_payload(text: Column) -> Column:
     """UTF-8 text to base64 on a single line."""
-    return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), r"[\r\n]", "")
+    return F.replace(F.base64(F.encode(text, "UTF-8")), F.lit("\r\n"), F.lit(""))
 
 
 def partition_key(company: Column) -> Column:

@@ -61,7 +61,7 @@ def products_of_table(df: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def read_raw_products(spark: SparkSession, database: str, table: str, keep: list[str] | None = None) -> DataFrame:
-    return products_of_table(spark.table(f"{database}.{table}"), keep=keep)
+    return products_of_table(T.spread_small_input(spark.table(f"{database}.{table}")), keep=keep)
 
 
 def landed_products(spark: SparkSession, tables_dir: str, keep: list[str] | None = None, with_rec: bool = False) -> DataFrame:

@@ -26,9 +26,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that the scan splits into fewer partitions than there are
+    cores over all cores.
+
+    Per-record parsing is CPU-bound, and a small table stored as one row group is
+    read by one task.  A large input already has at least one split per core and
+    is returned unchanged, so no shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one of the flow's tables from a tables folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread_small_input(df) if spread else df
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
