@@ -118,3 +118,24 @@ def resolve_mixed_type(df: DataFrame, column: str, to: str = "double") -> DataFr
     if to != "double":
         return df.withColumn(column, F.col(column).try_cast(to))
     return df.withColumn(column, J.resolve_numeric_text(F.col(column).cast("string")))
+
+
+def latest_versions(records: DataFrame, stamp: Column) -> DataFrame:
+    """The most recent landed version of each product id, with its version count.
+
+    Versions are ordered by ``stamp``, then by processing date, file and line, so
+    the choice is deterministic.  It is an aggregation (``max_by``), combined per
+    partition before the shuffle, so an id landed many times costs one partial
+    row per input partition rather than one task holding all its copies.
+    """
+    typed = with_product_fields(records.withColumn("_stamp", stamp),
+                                keep=["file_key", "line_no", "processing_date", "_stamp"])
+    order = F.struct(F.coalesce("_stamp", F.lit("0001-01-01").cast("timestamp")), "processing_date", "file_key", "line_no")
+    latest = typed.where(F.col("laptop_ID").isNotNull()).groupBy("laptop_ID").agg(
+        F.max_by(F.struct("Company", "OpSys", "Price_euros", "_stamp", "processing_date"), order).alias("v"),
+        F.count(F.lit(1)).alias("versions"),
+    )
+    return latest.select(
+        "laptop_ID", "v.Company", "v.OpSys", "v.Price_euros",
+        F.col("v._stamp").alias("processed_at"), "v.processing_date", "versions",
+    )

@@ -162,3 +162,20 @@ def top_brands_by_avg_price(products: DataFrame, k: int = 10) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "Company", "precio_promedio", "total_modelos",
     )
+
+
+def daily_price_change_by_brand(products: DataFrame, date_col: str = "processing_date") -> DataFrame:
+    """Per brand and date with prices: the mean price and its change against the
+    brand's previous date with prices.
+
+    The window runs over the per-(brand, date) aggregate, so a brand's window
+    partition holds one row per date, however many records the brand has.
+    """
+    daily = grouped_stats(products, [date_col, "Company"], stats={"avg": "precio_promedio", "prices": "prices"})
+    daily = daily.where(F.col("prices") > 0)
+    by_brand = Window.partitionBy("Company").orderBy(date_col)
+    return daily.select(
+        date_col, "Company", "precio_promedio", "prices",
+        F.lag(date_col).over(by_brand).alias("previous_date"),
+        (F.col("precio_promedio") - F.lag("precio_promedio").over(by_brand)).alias("change"),
+    )

@@ -374,6 +374,37 @@ WITH numbered AS (
 SELECT seq_no, first_seq_no, shard_key, copies_so_far FROM numbered WHERE copies_so_far >= 2
 """
 
+DAILY_PRICE_CHANGE_BY_BRAND_SQL = f"""
+WITH {_LANDED_RECORDS},
+daily AS (
+  SELECT processing_date, Company, avg(Price_euros) AS precio_promedio, count(Price_euros) AS prices
+  FROM recs GROUP BY processing_date, Company HAVING count(Price_euros) > 0
+)
+SELECT processing_date, Company, precio_promedio, prices,
+       lag(processing_date) OVER (PARTITION BY Company ORDER BY processing_date) AS previous_date,
+       precio_promedio - lag(precio_promedio) OVER (PARTITION BY Company ORDER BY processing_date) AS change
+FROM daily
+"""
+
+LATEST_RECORD_PER_PRODUCT_SQL = f"""
+WITH {_LANDED_RECORDS},
+stamped AS (
+  SELECT *, CASE WHEN json_type(line, '$.processed_at') = 'VARCHAR'
+                  AND regexp_full_match(json_extract_string(line, '$.processed_at'),
+                                        '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:\d{{2}})')
+             THEN TRY_CAST(json_extract_string(line, '$.processed_at') AS TIMESTAMPTZ) END AS stamp
+  FROM recs WHERE laptop_ID IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY laptop_ID ORDER BY coalesce(stamp, TIMESTAMPTZ '0001-01-01 00:00:00+00') DESC,
+                               processing_date DESC, file_key DESC, line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY laptop_ID) AS versions
+  FROM stamped
+)
+SELECT laptop_ID, Company, OpSys, Price_euros, stamp AS processed_at, processing_date, versions
+FROM ranked WHERE rn = 1
+"""
+
 # Query name -> statement of its expected result.
 EXPECTED: dict[str, str] = {
     "brand_price_report": BRAND_PRICE_REPORT_SQL,
@@ -409,4 +440,6 @@ EXPECTED: dict[str, str] = {
     "stream_key_skew": STREAM_KEY_SKEW_SQL,
     "arrival_counts_per_minute": ARRIVAL_COUNTS_PER_MINUTE_SQL,
     "stream_resent_messages": STREAM_RESENT_MESSAGES_SQL,
+    "daily_price_change_by_brand": DAILY_PRICE_CHANGE_BY_BRAND_SQL,
+    "latest_record_per_product": LATEST_RECORD_PER_PRODUCT_SQL,
 }

@@ -250,3 +250,18 @@ def approx_price_percentiles_by_opsys(spark: SparkSession, tables_dir: str) -> D
 
 def approx_top_brands(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
     return A.heavy_hitters(landed_products(spark, tables_dir), "Company", min_share)
+
+
+def daily_price_change_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each brand's mean price over the landed records."""
+    return RP.daily_price_change_by_brand(landed_products(spark, tables_dir, keep=["processing_date"]))
+
+
+def latest_record_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every product id among the landed records."""
+    from prodflow.functions import json_record as J
+    from prodflow.operators.audits import parse_instant
+
+    S.configure(spark)
+    records = R.parse_records(T.landed_lines(spark, tables_dir))
+    return R.latest_versions(records, parse_instant(J.text_field("rec", "processed_at")))

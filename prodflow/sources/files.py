@@ -18,7 +18,7 @@ def scan_json_array(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) and parsed once into a VARIANT, so every
     element keeps its own fields, whatever the other elements hold.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")
     )
     return explode_elements(files)
