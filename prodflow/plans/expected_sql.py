@@ -405,6 +405,25 @@ SELECT laptop_ID, Company, OpSys, Price_euros, stamp AS processed_at, processing
 FROM ranked WHERE rn = 1
 """
 
+END_TO_END_REPORTS_SQL = f"""
+WITH {_SEED_ELEMENTS},
+fields AS (
+  SELECT CASE WHEN json_type(elem, '$.Company') = 'VARCHAR' THEN json_extract_string(elem, '$.Company') END AS Company,
+         coalesce(json_type(elem, '$.laptop_ID') <> 'NULL', false) AS has_id,
+         CASE WHEN json_type(elem, '$.Price_euros') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                THEN CAST(json_extract_string(elem, '$.Price_euros') AS DOUBLE)
+              WHEN json_type(elem, '$.Price_euros') = 'VARCHAR'
+                   AND regexp_full_match(json_extract_string(elem, '$.Price_euros'),
+                                         '\\s*[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\s*')
+                THEN CAST(regexp_replace(json_extract_string(elem, '$.Price_euros'), '^\\s+|\\s+$', '', 'g') AS DOUBLE)
+         END AS Price_euros
+  FROM elements
+)
+SELECT Company, count(*) FILTER (WHERE has_id) AS total_modelos, avg(Price_euros) AS precio_promedio,
+       max(Price_euros) AS precio_mas_alto, DATE '2024-05-01' AS fecha_analisis
+FROM fields GROUP BY Company
+"""
+
 # Query name -> statement of its expected result.
 EXPECTED: dict[str, str] = {
     "brand_price_report": BRAND_PRICE_REPORT_SQL,
@@ -442,4 +461,5 @@ EXPECTED: dict[str, str] = {
     "stream_resent_messages": STREAM_RESENT_MESSAGES_SQL,
     "daily_price_change_by_brand": DAILY_PRICE_CHANGE_BY_BRAND_SQL,
     "latest_record_per_product": LATEST_RECORD_PER_PRODUCT_SQL,
+    "end_to_end_reports": END_TO_END_REPORTS_SQL,
 }
