@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prodflow.functions.pandas_steps import FILE_DIGEST_SCHEMA, file_digests
+
 # Where the delivery stream lands good records.
 RAW_PREFIX = "raw/product_records/"
 FOLDER_MARKER = "_$folder$"
@@ -88,17 +90,17 @@ def storage_by_area(listing: DataFrame) -> DataFrame:
 def landed_file_integrity(lines: DataFrame, listing: DataFrame, raw_prefix: str = RAW_PREFIX) -> DataFrame:
     """Compare every landed file's lines with its listing entry.
 
-    The MD5 of a file needs its lines in order, so each file's lines are
-    gathered in ``line_no`` order and hashed once; a file is one object, so the
-    group is bounded by the object size.  Files and listing are joined by key.
+    A file's MD5 needs its lines in order, so lines are shuffled by file, sorted
+    by line number within each partition, and hashed as a stream of Arrow
+    batches: memory per task is one batch, whatever the size of a file.
+    Files and listing are then joined by key.
     """
-    per_file = lines.groupBy("file_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.octet_length("line") + 1).alias("line_bytes"),
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("ordered"),
+    per_file = (
+        lines.select("file_key", "line_no", "line")
+        .repartition("file_key")
+        .sortWithinPartitions("file_key", "line_no")
+        .mapInPandas(file_digests, FILE_DIGEST_SCHEMA)
     )
-    body = F.concat(F.array_join(F.transform("ordered", lambda s: s["line"]), "\n"), F.lit("\n"))
-    per_file = per_file.select("file_key", "lines", "line_bytes", F.md5(body).alias("md5"))
     listed = visible_data_files(listing, raw_prefix).select(
         F.col("object_key").alias("file_key"), F.col("size_bytes").alias("listed_bytes"), "etag"
     )
