@@ -86,6 +86,22 @@ def register_landed_lines(spark: SparkSession, tables_dir: str, database: str =
 # ---------------------------------------------------------------- report jobs
 
 
+def _write_unless_empty(report: DataFrame, output_path: str, mode: str, what: str) -> DataFrame | None:
+    """Write a report unless its input held no records.
+
+    Every record falls in some group, so the input is empty exactly when the
+    grouped report is; the report (one row per group) is computed once, kept
+    in memory, checked and written, so the input is scanned a single time.
+    """
+    report = report.cache()
+    if report.isEmpty():
+        log.warning("no product records in %s; nothing written", what)
+        report.unpersist()
+        return None
+    sink_parquet_snappy(report, output_path, mode)
+    return report
+
+
 def run_brand_report_job(
     spark: SparkSession, database: str, table: str, output_path: str,
     as_of: dt.date | str | None = None, mode: str = "append", day: str | None = None,
@@ -94,12 +110,7 @@ def run_brand_report_job(
     products = read_raw_products(spark, database, table, keep=["processing_date"])
     if day is not None:
         products = products.where(F.col("processing_date") == F.lit(day))
-    if products.isEmpty():
-        log.warning("no product records in %s.%s; nothing written", database, table)
-        return None
-    report = RP.brand_report(products, as_of).cache()
-    sink_parquet_snappy(report, output_path, mode)
-    return report
+    return _write_unless_empty(RP.brand_report(products, as_of), output_path, mode, f"{database}.{table}")
 
 
 def run_opsys_report_job(
@@ -107,12 +118,7 @@ def run_opsys_report_job(
 ) -> DataFrame | None:
     """Operating-system report job; returns the report written, or None on empty input."""
     products = read_raw_products(spark, database, table)
-    if products.isEmpty():
-        log.warning("no product records in %s.%s; nothing written", database, table)
-        return None
-    report = RP.opsys_report(products).cache()
-    sink_parquet_snappy(report, output_path, mode)
-    return report
+    return _write_unless_empty(RP.opsys_report(products), output_path, mode, f"{database}.{table}")
 
 
 def run_both_reports(

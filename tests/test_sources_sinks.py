@@ -106,3 +106,22 @@ def test_old_stamp_is_replaced_once(spark):
     assert [json.loads(r.s) for r in out] == [{"processed_at": "S", "a": 1}, {"a": 1, "processed_at": "S"},
                                               {"processed_at": "S"}]
     assert out[0].s.count("processed_at") == 1
+
+
+def test_crawl_of_missing_folder_reports_no_table(spark, tmp_path):
+    from prodflow.plans.seeds import catalog_raw_folder
+    assert catalog_raw_folder(spark, str(tmp_path / "nothing")).count() == 0
+
+
+def test_crawl_registers_raw_table_with_inferred_types(spark):
+    from prodflow.plans.seeds import catalog_raw_folder
+    root = work_dir(spark, "test_crawl")
+    lines = spark.createDataFrame(product_lines(), LINES)
+    sink_jsonl_partitioned(lines, f"{root}/raw", "line", ["processing_date"])
+    listing = {r.column_name: r for r in catalog_raw_folder(spark, f"{root}/raw", "crawl_db", "raw").collect()}
+    assert listing["laptop_ID"].data_type == "bigint" and listing["Price_euros"].data_type == "double"
+    assert listing["extra"].data_type == "struct" and listing["extra"].records == 1
+    assert listing["processing_date"].is_partition and listing["processing_date"].records == 8
+    table = spark.table("crawl_db.raw")
+    assert table.count() == 8
+    assert dict(table.dtypes)["processing_date"] == "string"
