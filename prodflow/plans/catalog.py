@@ -40,7 +40,8 @@ def register_external_table(
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = f" ({schema})" if schema else ""
     parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_cols)})" if partition_cols else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{parts} LOCATION {_path_literal(path)}")
+    opts = " OPTIONS (lineSep '\\n')" if fmt == "text" else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{opts}{parts} LOCATION {_path_literal(path)}")
     if partition_cols:
         refresh_partitions(spark, f"{database}.{table}")
     return f"{database}.{table}"
@@ -62,7 +63,7 @@ def register_raw_text_table(
     Returns the table name, or None when the folder holds no data yet.
     """
     try:
-        probe = spark.read.text(raw_path)
+        probe = spark.read.text(raw_path, lineSep="\n")
         if probe.isEmpty():
             log.warning("no table yet: %s holds no lines", raw_path)
             return None

@@ -77,7 +77,7 @@ def compact_partitions(
         lines.select("value", partition_col, bucket.alias("_bucket"))
         .repartition(total_buckets, partition_col, "_bucket")
         .drop("_bucket")
-        .write.mode("overwrite").partitionBy(partition_col).text(new_root)
+        .write.mode("overwrite").partitionBy(partition_col).text(new_root, lineSep="\n")
     )
     db_table = C._quote(table.split(".")[0]) + "." + C._quote(table.split(".")[1])
     for value, _ in counts:

@@ -23,7 +23,9 @@ def sink_jsonl_partitioned(df: DataFrame, path: str, text_col: str, partition_co
     partitions this write touches, so a rerun of the same batch replaces its own
     output and leaves other partitions alone.
     """
-    df.select(F.col(text_col).alias("value"), *partition_cols).write.mode(mode).partitionBy(*partition_cols).text(path)
+    df.select(F.col(text_col).alias("value"), *partition_cols).write.mode(mode).partitionBy(*partition_cols).text(
+        path, lineSep="\n"
+    )
 
 
 def sink_dead_letter(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite") -> None:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from prodflow.operators.seeds import explode_elements
 
+# Landed lines end with a newline only; a carriage return inside a line is data.
+LINE_SEP = "\n"
+
 # Schema of a keyed message as the publisher writes it.
 MESSAGE_SCHEMA = "value STRING, key STRING"
 
@@ -31,9 +34,8 @@ def scan_landed_text(spark: SparkSession, path: str, partition_col: str = "proce
     text; a filter on it prunes folders before any file is opened.
     """
     df = (
-        spark.read.option("recursiveFileLookup", False)
-        .schema(f"value STRING, {partition_col} STRING")
-        .text(path)
+        spark.read.schema(f"value STRING, {partition_col} STRING")
+        .text(path, lineSep=LINE_SEP)
     )
     return df.select(
         F.col("_metadata.file_path").alias("file_key"), F.col(partition_col), F.col("value").alias("line")

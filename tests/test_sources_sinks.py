@@ -125,3 +125,14 @@ def test_crawl_registers_raw_table_with_inferred_types(spark):
     table = spark.table("crawl_db.raw")
     assert table.count() == 8
     assert dict(table.dtypes)["processing_date"] == "string"
+
+
+def test_carriage_return_inside_a_line_is_kept(spark):
+    root = work_dir(spark, "test_cr")
+    # Made-up line with a carriage return as JSON white space.
+    rows = [("f", 1, "2024-01-15", '{"a": 1,\r "b": 2}'), ("f", 2, "2024-01-15", '{"c": 3}')]
+    sink_jsonl_partitioned(spark.createDataFrame(rows, LINES), f"{root}/raw", "line", ["processing_date"])
+    assert sorted(r.line for r in scan_landed_text(spark, f"{root}/raw").collect()) == sorted(r[3] for r in rows)
+    C.ensure_database(spark, "cr_db", f"{root}/db")
+    table = C.register_raw_text_table(spark, "cr_db", "raw", f"{root}/raw", "processing_date STRING")
+    assert spark.table(table).count() == 2
