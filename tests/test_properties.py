@@ -76,3 +76,52 @@ def test_text_field_agrees_with_python(spark, objects):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r.c for r in df.select(J.text_field(J.json_object("t"), "Company").alias("c")).collect()]
     assert got == [o.get("Company") if isinstance(o.get("Company"), str) else None for o in objects]
+
+
+def python_judgement(data):
+    """The transform's rules, stated with Python's codecs: first failure wins."""
+    import base64
+    import binascii
+    if not re.fullmatch(r"[A-Za-z0-9+/]*=*", data):
+        return "invalid_base64"
+    try:
+        raw = base64.b64decode(data.rstrip("=") + "=" * (-len(data.rstrip("=")) % 4), validate=True)
+    except (binascii.Error, ValueError):
+        return "invalid_base64"
+    try:
+        text = raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8"
+    ok, value = python_value(text)
+    if not ok:
+        return "invalid_json"
+    return None if isinstance(value, dict) else "not_an_object"
+
+
+payload_texts = st.one_of(
+    values.map(json.dumps),
+    st.tuples(values.map(json.dumps), noise).map(lambda t: t[0] + t[1]),
+    st.binary(max_size=12).map(lambda b: b.decode("latin-1")),
+)
+
+
+def _encode(text, drop_padding, corrupt):
+    import base64
+    data = base64.b64encode(text.encode("utf-8") if isinstance(text, str) else text).decode("ascii")
+    if drop_padding:
+        data = data.rstrip("=")
+    if corrupt and data:
+        data = data[: len(data) // 2] + "!" + data[len(data) // 2:]
+    return data
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.one_of(payload_texts, st.binary(max_size=12)), st.booleans(), st.booleans()),
+                min_size=1, max_size=25))
+def test_envelope_judgement_agrees_with_python(spark, cases):
+    from prodflow.operators import delivery as D
+    datas = [_encode(t, drop, corrupt) for t, drop, corrupt in cases]
+    df = spark.createDataFrame([(str(i), "inv", d) for i, d in enumerate(datas)],
+                               "record_id STRING, invocation_id STRING, data STRING")
+    got = {int(r.record_id): r.error_type for r in D.classify_envelopes(df).collect()}
+    assert [got[i] for i in range(len(datas))] == [python_judgement(d) for d in datas]
