@@ -16,18 +16,18 @@ BRAND_TABLE = "laptops_by_brand"
 OPSYS_TABLE = "laptops_by_opsys"
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _path_literal(path: str) -> str:
+def path_literal(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database when it is missing."""
-    where = f" LOCATION {_path_literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+    where = f" LOCATION {path_literal(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}{where}")
 
 
 def register_external_table(
@@ -35,13 +35,13 @@ def register_external_table(
     schema: str | None = None, partition_cols: list[str] | None = None, replace: bool = True,
 ) -> str:
     """Register files at ``path`` as an external table; dropping it never deletes data."""
-    name = f"{_quote(database)}.{_quote(table)}"
+    name = f"{quote_name(database)}.{quote_name(table)}"
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = f" ({schema})" if schema else ""
-    parts = f" PARTITIONED BY ({', '.join(_quote(c) for c in partition_cols)})" if partition_cols else ""
+    parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_cols)})" if partition_cols else ""
     opts = " OPTIONS (lineSep '\\n')" if fmt == "text" else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{opts}{parts} LOCATION {_path_literal(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{opts}{parts} LOCATION {path_literal(path)}")
     if partition_cols:
         refresh_partitions(spark, f"{database}.{table}")
     return f"{database}.{table}"
@@ -115,7 +115,7 @@ def create_raw_table_from_columns(
         if r.column_name.lower() in seen or r.column_name.lower() == "processing_date":
             continue
         seen.add(r.column_name.lower())
-        fields.append(f"{_quote(r.column_name)} {spark_type.get(r.data_type, 'STRING')}")
+        fields.append(f"{quote_name(r.column_name)} {spark_type.get(r.data_type, 'STRING')}")
     fields.append("processing_date STRING")
     return register_external_table(
         spark, database, table, raw_path, "json", schema=", ".join(fields), partition_cols=["processing_date"]

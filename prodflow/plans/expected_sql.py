@@ -391,7 +391,7 @@ WITH {_LANDED_RECORDS},
 stamped AS (
   SELECT *, CASE WHEN json_type(line, '$.processed_at') = 'VARCHAR'
                   AND regexp_full_match(json_extract_string(line, '$.processed_at'),
-                                        '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|[+-]\d{{2}}:\d{{2}})')
+                                        '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})')
              THEN TRY_CAST(json_extract_string(line, '$.processed_at') AS TIMESTAMPTZ) END AS stamp
   FROM recs WHERE laptop_ID IS NOT NULL
 ),

@@ -79,12 +79,12 @@ def compact_partitions(
         .drop("_bucket")
         .write.mode("overwrite").partitionBy(partition_col).text(new_root, lineSep="\n")
     )
-    db_table = C._quote(table.split(".")[0]) + "." + C._quote(table.split(".")[1])
+    db_table = C.quote_name(table.split(".")[0]) + "." + C.quote_name(table.split(".")[1])
     for value, _ in counts:
         location = f"{new_root.rstrip('/')}/{partition_col}={value}"
         spark.sql(
-            f"ALTER TABLE {db_table} PARTITION ({C._quote(partition_col)} = {C._path_literal(value)}) "
-            f"SET LOCATION {C._path_literal(location)}"
+            f"ALTER TABLE {db_table} PARTITION ({C.quote_name(partition_col)} = {C.path_literal(value)}) "
+            f"SET LOCATION {C.path_literal(location)}"
         )
     spark.catalog.refreshTable(table)
     return [d for d, _ in counts]
