@@ -34,8 +34,13 @@ def typed_raw(lines: DataFrame) -> DataFrame:
 
 
 def convert_lines_to_parquet(lines: DataFrame, out_path: str) -> None:
-    """Write the typed records as Parquet partitioned by processing_date."""
-    typed_raw(lines).write.mode("overwrite").partitionBy("processing_date").parquet(out_path)
+    """Write the typed records as Parquet partitioned by processing_date.
+
+    Rows are rebalanced by date first, so each date folder gets a few files of
+    the advisory size instead of one small file per input task.
+    """
+    typed = typed_raw(lines).hint("rebalance", "processing_date")
+    typed.write.mode("overwrite").partitionBy("processing_date").parquet(out_path)
 
 
 def convert_raw_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def publish_keyed(messages: DataFrame, path: str, mode: str = "append") -> None:
     """Write ``key, value`` messages as JSON, one folder per key.
 
-    Equal keys land together under ``key=<value>/`` without a shuffle: each task
-    writes its own file per key it holds, so a key holding a large share of the
-    messages is spread over many files instead of one task.
+    Equal keys land together under ``key=<value>/``.  The rows are rebalanced by
+    key first: adaptive execution gathers each key into few tasks, so a folder
+    holds a few large files rather than one small file per input task, and
+    splits a key that holds a large share of the messages over several tasks.
     """
-    messages.select("value", "key").write.mode(mode).partitionBy("key").json(path)
+    messages.select("value", "key").hint("rebalance", "key").write.mode(mode).partitionBy("key").json(path)
 
 
 def sink_jsonl_partitioned(df: DataFrame, path: str, text_col: str, partition_cols: list[str], mode: str = "overwrite") -> None:
@@ -21,16 +22,17 @@ def sink_jsonl_partitioned(df: DataFrame, path: str, text_col: str, partition_co
 
     With the session's dynamic partition overwrite, ``overwrite`` replaces only the
     partitions this write touches, so a rerun of the same batch replaces its own
-    output and leaves other partitions alone.
+    output and leaves other partitions alone.  Rows are rebalanced by the
+    partition columns so each folder gets a few files of the advisory size
+    rather than one file per input task; a large date is split over tasks.
     """
-    df.select(F.col(text_col).alias("value"), *partition_cols).write.mode(mode).partitionBy(*partition_cols).text(
-        path, lineSep="\n"
-    )
+    out = df.select(F.col(text_col).alias("value"), *partition_cols).hint("rebalance", *partition_cols)
+    out.write.mode(mode).partitionBy(*partition_cols).text(path, lineSep="\n")
 
 
 def sink_dead_letter(df: DataFrame, path: str, partition_cols: list[str], mode: str = "overwrite") -> None:
     """Write failed records, payload untouched, as JSON partitioned by error type."""
-    df.write.mode(mode).partitionBy(*partition_cols).json(path)
+    df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).json(path)
 
 
 def sink_parquet_snappy(df: DataFrame, path: str, mode: str = "append") -> None:
