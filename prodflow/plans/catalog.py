@@ -97,6 +97,15 @@ def sql_over_catalog(spark: SparkSession, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def infer_raw_table(spark: SparkSession, path: str, database: str, table: str | None = None) -> DataFrame:
+    """Crawl landed JSON Lines at ``path`` and register them as a table named after
+    the folder (or ``table``); returns the inferred column listing."""
+    from prodflow.plans.seeds import catalog_raw_folder
+
+    name = table or path.rstrip("/").rsplit("/", 1)[-1]
+    return catalog_raw_folder(spark, path, database, name)
+
+
 def create_raw_table_from_columns(
     spark: SparkSession, database: str, table: str, raw_path: str, columns: DataFrame
 ) -> str:

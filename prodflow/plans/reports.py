@@ -86,6 +86,18 @@ def register_landed_lines(spark: SparkSession, tables_dir: str, database: str =
 # ---------------------------------------------------------------- report jobs
 
 
+def skip_if_empty(df: DataFrame, action, what: str = "input"):
+    """Run ``action(df)`` unless ``df`` has no rows; warn and return None otherwise.
+
+    ``isEmpty`` stops at the first row found, so the check reads as little of the
+    input as possible.
+    """
+    if df.isEmpty():
+        log.warning("no rows in %s; nothing written", what)
+        return None
+    return action(df)
+
+
 def _write_unless_empty(report: DataFrame, output_path: str, mode: str, what: str) -> DataFrame | None:
     """Write a report unless its input held no records.
 
@@ -94,12 +106,15 @@ def _write_unless_empty(report: DataFrame, output_path: str, mode: str, what: st
     in memory, checked and written, so the input is scanned a single time.
     """
     report = report.cache()
-    if report.isEmpty():
-        log.warning("no product records in %s; nothing written", what)
+
+    def write(df: DataFrame) -> DataFrame:
+        sink_parquet_snappy(df, output_path, mode)
+        return df
+
+    written = skip_if_empty(report, write, what)
+    if written is None:
         report.unpersist()
-        return None
-    sink_parquet_snappy(report, output_path, mode)
-    return report
+    return written
 
 
 def run_brand_report_job(

@@ -69,3 +69,11 @@ def test_conservation_on_real_deliveries(spark, sf001):
 def test_decode_undoes_encode(spark, text):
     df = spark.createDataFrame([(text,)], "t STRING")
     assert df.select(E.decode_payload(E.encode_payload(F.col("t"))).alias("d")).first().d == text
+
+
+def test_split_and_delivery_counts(spark):
+    out = D.transform_envelopes(_deliveries(spark, [d for d, _ in ENVELOPES]), NOW)
+    ok, failed = D.split_by_result(out)
+    assert ok.count() + failed.count() == len(ENVELOPES)
+    counts = D.delivery_counts(out).first()
+    assert (counts.offered, counts.sent) == (len(ENVELOPES), sum(1 for _, e in ENVELOPES if e is None))
