@@ -30,12 +30,36 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}{where}")
 
 
+def table_location(spark: SparkSession, qualified: str) -> str | None:
+    """The storage location of a cataloged table, or None when it does not exist."""
+    if not spark.catalog.tableExists(qualified):
+        return None
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
+        if row.col_name == "Location":
+            return row.data_type
+    return None
+
+
+def _same_location(a: str | None, b: str) -> bool:
+    def norm(p: str) -> str:
+        return p.rstrip("/").removeprefix("file:").lstrip("/")
+    return a is not None and norm(a) == norm(b)
+
+
 def register_external_table(
     spark: SparkSession, database: str, table: str, path: str, fmt: str,
     schema: str | None = None, partition_cols: list[str] | None = None, replace: bool = True,
 ) -> str:
-    """Register files at ``path`` as an external table; dropping it never deletes data."""
+    """Register files at ``path`` as an external table; dropping it never deletes data.
+
+    A table already registered at the same location is kept (its listing is
+    refreshed), so registering the same folder twice is harmless.
+    """
+    qualified = f"{database}.{table}"
     name = f"{quote_name(database)}.{quote_name(table)}"
+    if _same_location(table_location(spark, qualified), path) and not schema:
+        spark.catalog.refreshTable(qualified)
+        return qualified
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = f" ({schema})" if schema else ""
@@ -43,8 +67,8 @@ def register_external_table(
     opts = " OPTIONS (lineSep '\\n')" if fmt == "text" else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{opts}{parts} LOCATION {path_literal(path)}")
     if partition_cols:
-        refresh_partitions(spark, f"{database}.{table}")
-    return f"{database}.{table}"
+        refresh_partitions(spark, qualified)
+    return qualified
 
 
 def refresh_partitions(spark: SparkSession, table: str) -> None:
