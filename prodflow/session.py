@@ -68,7 +68,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     is created and installed as the checkpoint directory.  On a cluster an unset
     setting is an error: working data must live on storage every executor sees.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext handle (Spark Connect) name the folder in their conf.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder")
+        return configured
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
