@@ -1,10 +1,11 @@
 """Running aggregates over the message stream.
 
 Aggregates keep their state in the checkpoint (partial sums and counts per
-group) and emit the complete result each micro-batch; ``foreachBatch`` writes
-that result as a snapshot under ``batch_id=N/`` and readers take the latest
-snapshot.  The result has one row per group, so a snapshot stays small however
-many messages have arrived.
+group).  Each micro-batch emits only the groups it changed (update mode), and
+``foreachBatch`` writes them under ``batch_id=N/``; a reader takes, for every
+group, the row of the latest batch.  A batch therefore writes as many rows as
+groups it touched, however many groups exist, and a replayed batch overwrites
+its own folder.
 """
 
 from __future__ import annotations
@@ -39,6 +40,32 @@ def run_snapshots(agg: DataFrame, out_path: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def run_updates(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,
+                trigger_seconds: int | None = 60) -> StreamingQuery:
+    """Run a streaming aggregate in update mode, writing each batch's changed groups."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
+
+    writer = agg.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger_seconds:
+        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()
+
+
+def latest_per_group(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
+    """The current value of every group: its row from the latest batch that changed it.
+
+    One aggregation (``max_by`` over the batch id), combined per partition before
+    the shuffle.
+    """
+    updates = spark.read.parquet(out_path)
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
+
+
 def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The most recent snapshot written by ``run_snapshots``."""
     snaps = spark.read.parquet(out_path)
