@@ -424,6 +424,16 @@ SELECT Company, count(*) FILTER (WHERE has_id) AS total_modelos, avg(Price_euros
 FROM fields GROUP BY Company
 """
 
+CONVERT_RAW_TO_PARQUET_SQL = f"""
+WITH {_LANDED_RECORDS}
+SELECT file_key, line_no, processing_date, laptop_ID, Company, OpSys, Price_euros,
+  CASE WHEN json_type(line, '$.processed_at') = 'VARCHAR'
+        AND regexp_full_match(json_extract_string(line, '$.processed_at'),
+                              '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})')
+       THEN TRY_CAST(json_extract_string(line, '$.processed_at') AS TIMESTAMPTZ) END AS processed_at
+FROM recs
+"""
+
 # Query name -> statement of its expected result.
 EXPECTED: dict[str, str] = {
     "brand_price_report": BRAND_PRICE_REPORT_SQL,
@@ -462,4 +472,5 @@ EXPECTED: dict[str, str] = {
     "daily_price_change_by_brand": DAILY_PRICE_CHANGE_BY_BRAND_SQL,
     "latest_record_per_product": LATEST_RECORD_PER_PRODUCT_SQL,
     "end_to_end_reports": END_TO_END_REPORTS_SQL,
+    "convert_raw_to_parquet": CONVERT_RAW_TO_PARQUET_SQL,
 }
