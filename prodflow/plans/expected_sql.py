@@ -386,12 +386,12 @@ SELECT processing_date, Company, precio_promedio, prices,
 FROM daily
 """
 
-LATEST_RECORD_PER_PRODUCT_SQL = f"""
-WITH {_LANDED_RECORDS},
+# Every landed version of each product id, newest first (rn = 1).
+_LATEST_RANKED = """
 stamped AS (
   SELECT *, CASE WHEN json_type(line, '$.processed_at') = 'VARCHAR'
                   AND regexp_full_match(json_extract_string(line, '$.processed_at'),
-                                        '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?(Z|[+-]\\d{{2}}:\\d{{2}})')
+                                        '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{1,9})?(Z|[+-]\\d{2}:\\d{2})')
              THEN TRY_CAST(json_extract_string(line, '$.processed_at') AS TIMESTAMPTZ) END AS stamp
   FROM recs WHERE laptop_ID IS NOT NULL
 ),
@@ -401,6 +401,10 @@ ranked AS (
          count(*) OVER (PARTITION BY laptop_ID) AS versions
   FROM stamped
 )
+"""
+
+LATEST_RECORD_PER_PRODUCT_SQL = f"""
+WITH {_LANDED_RECORDS}, {_LATEST_RANKED}
 SELECT laptop_ID, Company, OpSys, Price_euros, stamp AS processed_at, processing_date, versions
 FROM ranked WHERE rn = 1
 """
@@ -434,6 +438,13 @@ SELECT file_key, line_no, processing_date, laptop_ID, Company, OpSys, Price_euro
 FROM recs
 """
 
+BRAND_REPORT_DEDUPLICATED_SQL = f"""
+WITH {_LANDED_RECORDS}, {_LATEST_RANKED}
+SELECT Company, count(*) AS total_modelos, avg(Price_euros) AS precio_promedio, max(Price_euros) AS precio_mas_alto,
+       {_RUN_DATE} AS fecha_analisis
+FROM ranked WHERE rn = 1 GROUP BY Company
+"""
+
 # Query name -> statement of its expected result.
 EXPECTED: dict[str, str] = {
     "brand_price_report": BRAND_PRICE_REPORT_SQL,
@@ -473,4 +484,5 @@ EXPECTED: dict[str, str] = {
     "latest_record_per_product": LATEST_RECORD_PER_PRODUCT_SQL,
     "end_to_end_reports": END_TO_END_REPORTS_SQL,
     "convert_raw_to_parquet": CONVERT_RAW_TO_PARQUET_SQL,
+    "brand_report_deduplicated": BRAND_REPORT_DEDUPLICATED_SQL,
 }

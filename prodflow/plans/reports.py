@@ -286,3 +286,11 @@ def latest_record_per_product(spark: SparkSession, tables_dir: str) -> DataFrame
     S.configure(spark)
     records = R.parse_records(T.landed_lines(spark, tables_dir))
     return R.latest_versions(records, parse_instant(J.text_field("rec", "processed_at")))
+
+
+def brand_report_deduplicated(spark: SparkSession, tables_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """The brand report with every product id counted once, at its latest landed
+    version (see ``latest_record_per_product``); records without an id are left out,
+    as they cannot be told apart from their copies."""
+    latest = latest_record_per_product(spark, tables_dir).withColumn("has_id", F.lit(True))
+    return RP.brand_report(latest, as_of)
