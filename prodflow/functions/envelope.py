@@ -76,7 +76,27 @@ def date_text(now: dt.datetime) -> str:
     return now.astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
 
 
-def stamp_record(rec: Column, stamp: str, key: str = STAMP_KEY) -> Column:
+def instant_text_col(ts: Column) -> Column:
+    """``instant_text`` as a Spark expression: ISO-8601 UTC text of a TIMESTAMP column."""
+    utc = F.to_utc_timestamp(ts, F.current_timezone())
+    fraction = F.date_format(utc, "SSSSSS")
+    return F.concat(
+        F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss"),
+        F.when(fraction != "000000", F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
+        F.lit("+00:00"),
+    )
+
+
+def date_text_col(ts: Column) -> Column:
+    """``date_text`` as a Spark expression: the UTC date of a TIMESTAMP column."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd")
+
+
+def _stamp_col(stamp: str | Column) -> Column:
+    return stamp if isinstance(stamp, Column) else F.lit(stamp)
+
+
+def stamp_record(rec: Column, stamp: str | Column, key: str = STAMP_KEY) -> Column:
     """The object with ``key`` set to ``stamp`` (any old value replaced), as JSON text.
 
     Works on the object's top-level map, so nested values and unknown fields are
@@ -84,11 +104,11 @@ def stamp_record(rec: Column, stamp: str, key: str = STAMP_KEY) -> Column:
     """
     entries = J.top_level_entries(rec)
     kept = F.map_filter(entries, lambda k, v: k != F.lit(key))
-    stamped = F.map_concat(kept, F.create_map(F.lit(key), F.lit(stamp).cast("variant")))
+    stamped = F.map_concat(kept, F.create_map(F.lit(key), _stamp_col(stamp).cast("variant")))
     return F.to_json(stamped)
 
 
-def stamp_text(text: Column, rec: Column, stamp: str, key: str = STAMP_KEY) -> Column:
+def stamp_text(text: Column, rec: Column, stamp: str | Column, key: str = STAMP_KEY) -> Column:
     """The validated object text with ``key`` set to ``stamp``.
 
     When the object does not hold the key yet, the pair is written in before the
@@ -96,12 +116,12 @@ def stamp_text(text: Column, rec: Column, stamp: str, key: str = STAMP_KEY) -> C
     re-serialized.  When it does, the object is rebuilt from its top-level map
     so that the old value is replaced and the key appears once.
     """
-    pair = f'"{key}": "{stamp}"'
+    pair = F.concat(F.lit(f'"{key}": "'), _stamp_col(stamp), F.lit('"'))
     body = F.regexp_replace(text, r"\}[ \t\r\n]*$", "")
     empty = text.rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$")
     spliced = (
-        F.when(empty, F.lit("{" + pair + "}"))
-        .otherwise(F.concat(body, F.lit(", " + pair + "}")))
+        F.when(empty, F.concat(F.lit("{"), pair, F.lit("}")))
+        .otherwise(F.concat(body, F.lit(", "), pair, F.lit("}")))
     )
     return F.when(J.field(rec, key).isNull(), spliced).otherwise(stamp_record(rec, stamp, key))
 
