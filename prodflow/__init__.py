@@ -1,0 +1 @@
+"""Ingest and analysis of laptop product records on Spark."""

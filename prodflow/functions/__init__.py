@@ -1,0 +1 @@
+"""Column functions: strict JSON records, field readers, envelope codec."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame steps: parsing, reports, sketches, audits, transforms."""

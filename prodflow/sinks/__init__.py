@@ -1,0 +1 @@
+"""Writers: keyed messages, landed JSON Lines, dead letters, report Parquet."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: landing, envelope stream, running aggregates."""
