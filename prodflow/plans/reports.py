@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodflow import session as S
+from prodflow.functions import json_record as J
 from prodflow.operators import approx as A
 from prodflow.operators import records as R
 from prodflow.operators import reports as RP
@@ -45,19 +46,28 @@ def products_of_table(df: DataFrame, keep: list[str] | None = None) -> DataFrame
         if text_col in df.columns:
             return R.products_from_lines(df, text_col, keep=keep)
     cols = set(df.columns)
+    types = dict(df.dtypes)
 
     def text(name: str):
         return F.col(name).cast("string") if name in cols else F.lit(None).cast("string")
 
-    typed = df.select(
+    numeric = ("double", "float", "bigint", "int", "smallint", "tinyint")
+    if types.get("laptop_ID") in numeric[2:]:
+        laptop_id = F.col("laptop_ID").cast("bigint")
+    else:
+        laptop_id = F.when(text("laptop_ID").rlike(r"^[0-9]+$"), text("laptop_ID").try_cast("bigint"))
+    if types.get("Price_euros") in numeric or str(types.get("Price_euros", "")).startswith("decimal"):
+        price = F.col("Price_euros").cast("double")
+    else:
+        price = J.resolve_numeric_text(text("Price_euros"))
+    return df.select(
         *keep,
         text("Company").alias("Company"),
         text("OpSys").alias("OpSys"),
-        F.when(text("laptop_ID").rlike(r"^[0-9]+$"), text("laptop_ID").try_cast("bigint")).alias("laptop_ID"),
+        laptop_id.alias("laptop_ID"),
         (F.col("laptop_ID").isNotNull() if "laptop_ID" in cols else F.lit(False)).alias("has_id"),
-        text("Price_euros").alias("Price_euros"),
+        price.alias("Price_euros"),
     )
-    return R.resolve_mixed_type(typed, "Price_euros")
 
 
 def read_raw_products(spark: SparkSession, database: str, table: str, keep: list[str] | None = None) -> DataFrame:

@@ -76,3 +76,17 @@ def test_daily_report_filter_reaches_the_scan(spark, sf001, capsys):
     products.where("processing_date = '2024-03-01'").explain()
     plan = capsys.readouterr().out
     assert "EqualTo(processing_date,2024-03-01)" in plan
+
+
+def test_report_over_the_typed_copy_equals_the_report_over_text(spark, sf001):
+    from prodflow.plans import raw_files
+    out = work_dir(spark, "typed_copy")
+    raw_files.convert_lines_to_parquet(RPL.T.landed_lines(spark, sf001), out)
+    C.ensure_database(spark, "typed_db", work_dir(spark, "typed_db"))
+    C.register_external_table(spark, "typed_db", "raw_typed", out, "parquet",
+                              schema=raw_files.TYPED_RAW_SCHEMA, partition_cols=["processing_date"])
+    typed = RPL.run_brand_report_job(spark, "typed_db", "raw_typed", work_dir(spark, "r1"), "2024-05-01").collect()
+    RPL.register_landed_lines(spark, sf001)
+    text = RPL.run_brand_report_job(spark, C.DEFAULT_DATABASE, C.RAW_TABLE, work_dir(spark, "r2"), "2024-05-01").collect()
+    assert [(r.Company, r.total_modelos, r.precio_mas_alto) for r in typed] == \
+        [(r.Company, r.total_modelos, r.precio_mas_alto) for r in text]
