@@ -113,8 +113,10 @@ def stamp_text(text: Column, rec: Column, stamp: str | Column, key: str = STAMP_
 
     When the object does not hold the key yet, the pair is written in before the
     closing brace, so the rest of the text is kept byte for byte and nothing is
-    re-serialized.  When it does, the object is rebuilt from its top-level map
-    so that the old value is replaced and the key appears once.
+    re-serialized (a key the input repeats stays repeated, and a reader that
+    keeps the last value sees the same object).  When it does, the object is
+    rebuilt from its top-level map so that the old value is replaced and the
+    key appears once.
     """
     pair = F.concat(F.lit(f'"{key}": "'), _stamp_col(stamp), F.lit('"'))
     body = F.regexp_replace(text, r"\}[ \t\r\n]*$", "")

@@ -125,3 +125,26 @@ def test_envelope_judgement_agrees_with_python(spark, cases):
                                "record_id STRING, invocation_id STRING, data STRING")
     got = {int(r.record_id): r.error_type for r in D.classify_envelopes(df).collect()}
     assert [got[i] for i in range(len(datas))] == [python_judgement(d) for d in datas]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(
+    st.dictionaries(st.sampled_from(["a", "processed_at", "Company", "x y"]), scalars, max_size=4),
+    st.sampled_from([None, 0, 2]), st.sampled_from(["", " ", "\n", "\t "]), st.booleans()),
+    min_size=1, max_size=15))
+def test_stamping_sets_the_key_once(spark, cases):
+    from prodflow.functions import envelope as E
+    texts = []
+    for obj, indent, pad, repeat in cases:
+        text = json.dumps(obj, indent=indent)
+        if repeat and obj:
+            # A made-up record that repeats its first key with another value.
+            text = text[:-1].rstrip() + (", " if obj else "") + json.dumps(next(iter(obj))) + ": 7}"
+        texts.append(pad + text + pad)
+    df = spark.createDataFrame([(t,) for t in texts], "t STRING")
+    stamp = "2024-01-15T10:30:00.123456+00:00"
+    out = [r.s for r in df.select(E.stamp_text(F.col("t"), J.json_object("t"), stamp).alias("s")).collect()]
+    for text, stamped in zip(texts, out):
+        expected = {**json.loads(text), "processed_at": stamp}
+        assert json.loads(stamped) == expected
+        assert python_value(stamped)[0]
