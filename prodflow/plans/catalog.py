@@ -131,13 +131,16 @@ def infer_raw_table(spark: SparkSession, path: str, database: str, table: str |
 
 
 def create_raw_table_from_columns(
-    spark: SparkSession, database: str, table: str, raw_path: str, columns: DataFrame
+    spark: SparkSession, database: str, table: str, raw_path: str, columns: DataFrame,
+    with_batch_level: bool = False,
 ) -> str:
     """Register the raw JSON folder with an inferred column listing as its schema.
 
     ``columns`` is the output of ``operators.audits.infer_columns``: one row per key
     (the listing is as small as the number of distinct keys).  Nested values are
-    declared as STRING so the reader keeps their JSON text.
+    declared as STRING so the reader keeps their JSON text.  Streamed landings
+    keep each micro-batch in a ``batch_id=N`` folder under its date; pass
+    ``with_batch_level`` to register that level too.
     """
     spark_type = {"bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN", "string": "STRING"}
     listed = columns.where(~F.col("is_partition")).select("column_name", "data_type").orderBy("column_name").collect()
@@ -150,6 +153,10 @@ def create_raw_table_from_columns(
         seen.add(r.column_name.lower())
         fields.append(f"{quote_name(r.column_name)} {spark_type.get(r.data_type, 'STRING')}")
     fields.append("processing_date STRING")
+    partitions = ["processing_date"]
+    if with_batch_level:
+        fields.append("batch_id BIGINT")
+        partitions.append("batch_id")
     return register_external_table(
-        spark, database, table, raw_path, "json", schema=", ".join(fields), partition_cols=["processing_date"]
+        spark, database, table, raw_path, "json", schema=", ".join(fields), partition_cols=partitions
     )
