@@ -64,7 +64,10 @@ def register_external_table(
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = f" ({schema})" if schema else ""
     parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_cols)})" if partition_cols else ""
-    opts = " OPTIONS (lineSep '\\n')" if fmt == "text" else ""
+    opts = {
+        "text": " OPTIONS (lineSep '\\n')",
+        "json": " OPTIONS (mode 'DROPMALFORMED', allowSingleQuotes 'false', allowNonNumericNumbers 'false')",
+    }.get(fmt, "")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{opts}{parts} LOCATION {path_literal(path)}")
     if partition_cols:
         refresh_partitions(spark, qualified)
