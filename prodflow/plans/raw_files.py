@@ -37,10 +37,11 @@ def convert_lines_to_parquet(lines: DataFrame, out_path: str) -> None:
     """Write the typed records as Parquet partitioned by processing_date.
 
     Rows are rebalanced by date first, so each date folder gets a few files of
-    the advisory size instead of one small file per input task.
+    the advisory size instead of one small file per input task.  The output
+    folder must not exist yet; nothing already there is replaced.
     """
     typed = typed_raw(lines).hint("rebalance", "processing_date")
-    typed.write.mode("overwrite").partitionBy("processing_date").parquet(out_path)
+    typed.write.mode("errorifexists").partitionBy("processing_date").parquet(out_path)
 
 
 def convert_raw_to_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def compact_partitions(
     ends with at most that many files.  The new files go to a new folder; each
     partition is then pointed at its new folder in the catalog, so a reader of
     the table sees either the old or the new files of a partition, never both.
-    The old files are left in place for the owner of the area to expire.
+    The old files are left in place for the owner of the area to expire, and
+    ``new_root`` must not exist yet.
     Returns the rewritten partition values.
     """
     lines = spark.table(table)
@@ -82,7 +84,7 @@ def compact_partitions(
         lines.select("value", partition_col, bucket.alias("_bucket"))
         .repartition(total_buckets, partition_col, "_bucket")
         .drop("_bucket")
-        .write.mode("overwrite").partitionBy(partition_col).text(new_root, lineSep="\n")
+        .write.mode("errorifexists").partitionBy(partition_col).text(new_root, lineSep="\n")
     )
     db_table = C.quote_name(table.split(".")[0]) + "." + C.quote_name(table.split(".")[1])
     for value, _ in counts:

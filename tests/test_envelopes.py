@@ -1,3 +1,5 @@
+"""The envelope transform; payloads here are made up for the tests unless read from the tables."""
+
 import base64
 import json
 

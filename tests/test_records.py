@@ -1,3 +1,5 @@
+"""Column functions over JSON text; the texts here are made up for the tests."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Report operators and jobs; product rows here are made up for the tests unless read from the tables."""
+
 import datetime as dt
 
 from fixtures import BRAND_REPORT, OPSYS_REPORT, product_lines
