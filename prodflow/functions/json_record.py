@@ -170,6 +170,16 @@ def raw_scalar_texts(text: Column | str) -> Column:
     return F.from_json(_col(text), "map<string,string>")
 
 
+def raw_token(text: Column | str, key: str) -> Column:
+    """One top-level value as its JSON source token (see ``raw_scalar_texts``).
+
+    Reads a one-field struct, so the parser skips every other field instead of
+    building a map of the whole record; a repeated key keeps its last value.
+    """
+    quoted = "`" + key.replace("`", "``") + "`"
+    return F.from_json(_col(text), f"struct<{quoted}: string>")[key]
+
+
 def json_kind(value: Column, raw_token: Column) -> Column:
     """Classify a value as missing, null, boolean, integer, float, string, object or array."""
     t = value_type(value)

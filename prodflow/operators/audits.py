@@ -22,7 +22,7 @@ def price_type_audit(records: DataFrame, text_col: str = "line", key: str = "Pri
     does not keep, so the line is also read as a map of raw tokens.
     """
     value = J.field("rec", key)
-    raw = J.raw_scalar_texts(F.col(text_col))[key]
+    raw = J.raw_token(F.col(text_col), key)
     kind = J.json_kind(value, raw)
     price = J.price_value(value)
     kind = (

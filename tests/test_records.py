@@ -64,3 +64,8 @@ def test_integer_and_float_kinds_follow_the_source_token(spark):
     df = spark.createDataFrame([('{"p": 5}',), ('{"p": 5.0}',), ('{"p": "5"}',), ('{"p": true}',)], "t STRING")
     kind = J.json_kind(J.field(J.json_object("t"), "p"), J.raw_scalar_texts("t")["p"])
     assert [r.k for r in df.select(kind.alias("k")).collect()] == ["integer", "float", "string", "boolean"]
+
+
+def test_raw_token_keeps_the_number_form_and_last_duplicate(spark):
+    df = spark.createDataFrame([('{"p": 5}',), ('{"p": 5.0}',), ('{"p": 1, "p": 2.5}',), ('{"q": 1}',)], "t STRING")
+    assert [r.k for r in df.select(J.raw_token("t", "p").alias("k")).collect()] == ["5", "5.0", "2.5", None]
