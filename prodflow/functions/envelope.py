@@ -46,7 +46,7 @@ def decode_payload(data: Column) -> Column:
 def judge_text(text: Column) -> Column:
     """Error type of JSON text: invalid_json, not_an_object, or null for an object."""
     return (
-        F.when(J.json_value(text).isNull(), F.lit(INVALID_JSON))
+        F.when(~J.is_json_value(text), F.lit(INVALID_JSON))
         .when(~J.looks_like_object(text), F.lit(NOT_AN_OBJECT))
     )
 

@@ -59,6 +59,19 @@ def unsealed_value(wrapped: Column, seal: Column) -> Column:
     return F.when(sealed, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def is_json_value(text: Column | str) -> Column:
+    """True when the text is exactly one JSON value; parses once and keeps nothing."""
+    text = _col(text)
+    seal = F.xxhash64(text)
+    wrapped = F.try_parse_json(sealed_text(text, seal))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, F.lit(False))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is exactly one JSON object."""
+    return looks_like_object(text) & is_json_value(text)
+
+
 def looks_like_object(text: Column | str) -> Column:
     """True when the first non-blank character of the text opens a JSON object."""
     return _col(text).rlike(_OBJECT_START)

@@ -168,7 +168,7 @@ def duplicate_landed_lines(lines: DataFrame) -> DataFrame:
 
 def rows_per_partition(lines: DataFrame) -> DataFrame:
     """Per date: lines, lines that are JSON objects, distinct files and distinct texts."""
-    is_record = J.json_object(F.col("line")).isNotNull()
+    is_record = J.is_json_object(F.col("line"))
     return lines.groupBy("processing_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(is_record).alias("records"),

@@ -69,3 +69,13 @@ def test_integer_and_float_kinds_follow_the_source_token(spark):
 def test_raw_token_keeps_the_number_form_and_last_duplicate(spark):
     df = spark.createDataFrame([('{"p": 5}',), ('{"p": 5.0}',), ('{"p": 1, "p": 2.5}',), ('{"q": 1}',)], "t STRING")
     assert [r.k for r in df.select(J.raw_token("t", "p").alias("k")).collect()] == ["5", "5.0", "2.5", None]
+
+
+@pytest.mark.parametrize("text,value,obj", [
+    ('{"a":1}', True, True), ("[1]", True, False), ("null", True, False), ('{"a":1} x', False, False),
+    ('{"a":NaN}', False, False), ("", False, False), (None, False, False),
+])
+def test_validity_checks(spark, text, value, obj):
+    df = spark.createDataFrame([(text,)], "t STRING")
+    row = df.select(J.is_json_value("t").alias("v"), J.is_json_object("t").alias("o")).first()
+    assert (row.v, row.o) == (value, obj)
