@@ -42,10 +42,17 @@ def json_value(text: Column | str) -> Column:
     hash of the text itself: trailing text either breaks the array or shifts
     the hash out of place.  JSON null parses to a variant null, not SQL null.
     NaN, Infinity, single quotes and truncated text are rejected.
+
+    The parsed array is kept or dropped by a filter over a one-element array,
+    so the parse appears once in the expression and runs once per row.
     """
     text = _col(text)
     seal = F.xxhash64(text)
-    return unsealed_value(F.try_parse_json(sealed_text(text, seal)), seal)
+    kept = F.filter(
+        F.array(F.try_parse_json(sealed_text(text, seal))),
+        lambda wrapped: F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, F.lit(False)),
+    )
+    return F.variant_get(F.try_element_at(kept, F.lit(1)), "$[0]", "variant")
 
 
 def sealed_text(text: Column, seal: Column) -> Column:
