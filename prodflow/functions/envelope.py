@@ -38,9 +38,8 @@ def decode_bytes(data: Column) -> Column:
 
 
 def decode_payload(data: Column) -> Column:
-    """base64 text to UTF-8 text; null when either step fails."""
-    text = decode_bytes(data).cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    """base64 text to UTF-8 text; null when either step fails (decoded once)."""
+    return F.try_validate_utf8(decode_bytes(data).cast("string"))
 
 
 def judge_text(text: Column) -> Column:
