@@ -92,3 +92,18 @@ def test_report_over_the_typed_copy_equals_the_report_over_text(spark, sf001):
     text = RPL.run_brand_report_job(spark, C.DEFAULT_DATABASE, C.RAW_TABLE, work_dir(spark, "r2"), "2024-05-01").collect()
     assert [(r.Company, r.total_modelos, r.precio_mas_alto) for r in typed] == \
         [(r.Company, r.total_modelos, r.precio_mas_alto) for r in text]
+
+
+def test_top_k_larger_than_the_brand_count_ranks_every_priced_brand(spark):
+    rows = RP.top_brands_by_avg_price(_products(spark), k=50).collect()
+    assert [(r.rank, r.Company) for r in rows] == [(1, "Borealis"), (2, "Acme"), (3, None)]
+
+
+def test_daily_report_for_a_day_without_lines_writes_nothing(spark, sf001):
+    import os
+    from prodflow import session as S
+    RPL.register_landed_lines(spark, sf001)
+    out = work_dir(spark, "no_day")
+    assert RPL.run_brand_report_job(spark, C.DEFAULT_DATABASE, C.RAW_TABLE, out, day="1999-01-01") is None
+    assert not os.path.exists(out.replace("file:", ""))
+    assert S.checkpoint_root(spark)
