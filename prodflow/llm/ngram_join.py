@@ -37,6 +37,7 @@ from prodflow.llm.storage import written
 
 BLOCK_TEXTS = 256      # texts of a block
 BLOCK_CHARS = 8 << 20  # characters of a block
+FILTER_BITS = 1 << 26
 CHUNK = 32             # MinHash values compared between two prunings
 
 
@@ -86,7 +87,7 @@ def _units(docs: DataFrame, marked: DataFrame, sets: DataFrame) -> DataFrame:
         F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks"))
     places = (members.join(blocks, "leader").groupBy("set_key", "copy_of", "copies")
               .agg(F.collect_list(F.struct("leader", "blocks")).alias("groups")))  # at most one per band
-    texts = docs.join(places, docs.doc_id == places.copy_of)
+    texts = _mostly_in(docs, places.select("copy_of")).join(places, F.col("doc_id") == F.col("copy_of"))
     unit = texts.select("set_key", "copies", "text", F.col("groups.leader").alias("leaders"), F.explode("groups").alias("g"))
     unit = unit.withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("g.blocks")).cast("int"))
     unit = unit.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("g.blocks") - 1)))
@@ -95,6 +96,21 @@ def _units(docs: DataFrame, marked: DataFrame, sets: DataFrame) -> DataFrame:
     return unit.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j")
 
 
+def _mostly_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is among ``ids``, and few others: spares an exact join most of the texts.
+
+    Ids are hashed to a bitmap of ``FILTER_BITS`` bits, which is what is broadcast
+    (8 MB) however many ids there are; with more of them, more other rows pass.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1
+    bitmaps = (ids.select(bit("copy_of").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bitmap")))
+    place = F.bitmap_bit_position(bit("doc_id"))
+    byte = F.conv(F.hex(F.substr("bitmap", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit("doc_id")) == F.col("bucket"))
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select("doc_id", "text")
+
+
 class _Signer:
     """Set key and band hashes of each text that has words."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prodflow.llm.columns import let
 
-_OCTET = "0*+(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
+_OCTET = "0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
 
 def _digits(match: Column) -> Column:
