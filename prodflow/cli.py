@@ -60,8 +60,7 @@ def _publish(args: argparse.Namespace) -> int:
     files = spark.read.text(args.exports, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content")
     )
-    _, offered = publish(files, args.stream_path)
-    log.info("published %d messages from %d files", sum(offered.values()), len(offered))
+    log.info("published %d messages", publish(files, args.stream_path).count())
     return 0
 
 
@@ -79,7 +78,11 @@ def _land(args: argparse.Namespace) -> int:
 
 
 def _sql(args: argparse.Namespace) -> int:
-    _spark().sql(args.query).show(args.rows, truncate=False)
+    result = _spark().sql(args.query)
+    if args.output_path:
+        result.write.parquet(args.output_path)
+    else:
+        result.show(args.rows, truncate=False)
     return 0
 
 
@@ -118,7 +121,8 @@ def parser() -> argparse.ArgumentParser:
 
     c = sub.add_parser("sql", help="run SQL over the cataloged tables and show the result")
     c.add_argument("--query", required=True)
-    c.add_argument("--rows", type=int, default=50)
+    c.add_argument("--rows", type=int, default=50, help="rows to show")
+    c.add_argument("--output_path", default=None, help="write the whole result there as Parquet instead")
     c.set_defaults(func=_sql)
     return p
 

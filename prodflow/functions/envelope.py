@@ -115,8 +115,10 @@ def stamp_text(text: Column, rec: Column, stamp: str | Column, key: str = STAMP_
     re-serialized (a key the input repeats stays repeated, and a reader that
     keeps the last value sees the same object).  When it does, the object is
     rebuilt from its top-level map so that the old value is replaced and the
-    key appears once.
+    key appears once.  The result is one line: in valid JSON, raw line breaks stand
+    between tokens only and become spaces.
     """
+    text = F.translate(text, "\r\n", "  ")
     pair = F.concat(F.lit(f'"{key}": "'), _stamp_col(stamp), F.lit('"'))
     body = F.regexp_replace(text, r"\}[ \t\r\n]*$", "")
     empty = text.rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*$")

@@ -24,7 +24,7 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 NUMERIC_TEXT = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 # Text made only of decimal digits, as accepted for ids.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 
 # JSON white space that may precede a value.
 _OBJECT_START = r"^[ \t\n\r]*\{"

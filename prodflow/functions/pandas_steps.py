@@ -1,4 +1,4 @@
-"""The two steps that run as Python on the executors, on Arrow batches.
+"""The steps that run as Python on the executors, on Arrow batches.
 
 The module is pickled by value, so executors need only pandas, not this
 package, to run these steps.
@@ -22,21 +22,6 @@ def canonical_brand_texts(texts: pd.Series) -> pd.Series:
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
 
-def track_copies(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (shard_key, payload digest): remember the first seq_no and the number of
-    copies seen, and emit every message after the first as a re-send."""
-    first, seen = state.get if state.exists else (None, 0)
-    seqs = pd.concat([b["seq_no"] for b in batches], ignore_index=True).sort_values(ignore_index=True)
-    if first is None:
-        first = int(seqs.iloc[0])
-    copies = pd.Series(range(seen + 1, seen + len(seqs) + 1), dtype="int64")
-    state.update((int(first), int(seen + len(seqs))))
-    out = pd.DataFrame({
-        "seq_no": seqs.astype("int64"), "first_seq_no": first, "shard_key": key[0], "copies_so_far": copies,
-    })
-    yield out[out["copies_so_far"] >= 2]
-
-
 FILE_DIGEST_SCHEMA = "file_key STRING, lines BIGINT, line_bytes BIGINT, md5 STRING"
 
 

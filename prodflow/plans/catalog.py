@@ -52,6 +52,9 @@ def register_external_table(
 ) -> str:
     """Register files at ``path`` as an external table; dropping it never deletes data.
 
+    An external table of this name is replaced.  A managed table is not: dropping it
+    would delete its files.
+
     A table already registered at the same location is kept (its listing is
     refreshed), so registering the same folder twice is harmless.
     """
@@ -60,13 +63,15 @@ def register_external_table(
     if _same_location(table_location(spark, qualified), path) and not schema:
         spark.catalog.refreshTable(qualified)
         return qualified
-    if replace:
+    if replace and spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType == "MANAGED":
+            raise ValueError(f"{qualified} is a managed table; registering over it would delete its files")
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = f" ({schema})" if schema else ""
     parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_cols)})" if partition_cols else ""
     opts = {
         "text": " OPTIONS (lineSep '\\n')",
-        "json": " OPTIONS (mode 'DROPMALFORMED', allowSingleQuotes 'false', allowNonNumericNumbers 'false')",
+        "json": " OPTIONS (mode 'PERMISSIVE', allowSingleQuotes 'false', allowNonNumericNumbers 'false')",
     }.get(fmt, "")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{opts}{parts} LOCATION {path_literal(path)}")
     if partition_cols:

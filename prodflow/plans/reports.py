@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from prodflow.operators import reports as RP
 from prodflow.plans import catalog as C
 from prodflow.sinks.files import sink_parquet_snappy
 from prodflow.sources import tables as T
+from prodflow.sources.files import scan_landed_text
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +73,16 @@ def products_of_table(df: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 
 def read_raw_products(spark: SparkSession, database: str, table: str, keep: list[str] | None = None) -> DataFrame:
-    return products_of_table(T.spread_small_input(spark.table(f"{database}.{table}")), keep=keep)
+    """Product rows of the raw table.
+
+    A crawled JSON table has the types of its last crawl, which later files may not
+    fit, so its lines are read as text and parsed by the record rules.
+    """
+    qualified = f"{database}.{table}"
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+    if details.get("Provider", "").lower() == "json":
+        return products_of_table(scan_landed_text(spark, details["Location"]), keep=keep)
+    return products_of_table(T.spread_small_input(spark.table(qualified)), keep=keep)
 
 
 def landed_products(spark: SparkSession, tables_dir: str, keep: list[str] | None = None, with_rec: bool = False) -> DataFrame:
@@ -148,12 +159,16 @@ def run_opsys_report_job(
 
 def run_both_reports(
     spark: SparkSession, database: str, table: str, brand_path: str, opsys_path: str,
-    as_of: dt.date | str | None = None,
+    as_of: dt.date | str | None = None, mode: str = "append",
 ) -> tuple[DataFrame | None, DataFrame | None]:
-    return (
-        run_brand_report_job(spark, database, table, brand_path, as_of),
-        run_opsys_report_job(spark, database, table, opsys_path),
-    )
+    """Both reports from one scan: the few product columns are parsed once and kept on the executors meanwhile."""
+    products = read_raw_products(spark, database, table).persist(StorageLevel.DISK_ONLY)
+    try:
+        what = f"{database}.{table}"
+        return (_write_unless_empty(RP.brand_report(products, as_of), brand_path, mode, what),
+                _write_unless_empty(RP.opsys_report(products), opsys_path, mode, what))
+    finally:
+        products.unpersist()
 
 
 def _or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 def publish_keyed(messages: DataFrame, path: str, mode: str = "append") -> None:
     """Write ``key, value`` messages as JSON, one folder per key.
 
-    Equal keys land together under ``key=<value>/``.  The rows are rebalanced by
+    Equal keys land together under ``shard=<key>/``; the key itself stays in the
+    message, since folder names cannot tell an empty key from a missing one.  The rows are rebalanced by
     key first: adaptive execution gathers each key into few tasks, so a folder
     holds a few large files rather than one small file per input task, and
     splits a key that holds a large share of the messages over several tasks.
     """
-    messages.select("value", "key").hint("rebalance", "key").write.mode(mode).partitionBy("key").json(path)
+    out = messages.select("value", "key", F.col("key").alias("shard"))
+    out.hint("rebalance", "shard").write.mode(mode).partitionBy("shard").json(path)
 
 
 def sink_jsonl_partitioned(df: DataFrame, path: str, text_col: str, partition_cols: list[str], mode: str = "overwrite") -> None:

@@ -65,20 +65,26 @@ def stream_source(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: str | None = None,
 ) -> DataFrame:
     """Read files arriving in a folder as a stream, with a declared schema.
 
     ``file_glob`` limits the stream to matching file names; ``max_files_per_trigger``
-    bounds the size of one micro-batch.
+    or ``max_bytes_per_trigger`` (such as ``"64m"``) bounds the size of one
+    micro-batch, so a backlog runs as several.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(folder)
 
 
-def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Keyed messages published by ``sinks.files.publish_keyed``, as a stream."""
-    return stream_source(spark, folder, MESSAGE_SCHEMA, fmt="json", max_files_per_trigger=max_files_per_trigger)
+    return stream_source(spark, folder, MESSAGE_SCHEMA, fmt="json", max_files_per_trigger=max_files_per_trigger,
+                         max_bytes_per_trigger=max_bytes_per_trigger).select("value", "key")

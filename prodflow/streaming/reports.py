@@ -15,10 +15,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from prodflow import session as S
-from prodflow.functions.pandas_steps import track_copies
 from prodflow.operators import records as R
 from prodflow.operators import reports as RP
 
@@ -123,20 +121,20 @@ def key_skew(counts: DataFrame) -> DataFrame:
     )
 
 
-RESENT_SCHEMA = "seq_no BIGINT, first_seq_no BIGINT, shard_key STRING, copies_so_far BIGINT"
-RESENT_STATE = "first_seq_no BIGINT, copies BIGINT"
+def message_digests(messages: DataFrame) -> DataFrame:
+    """``seq_no, shard_key, digest`` of each message: what finding re-sends needs, without the text or any state."""
+    return messages.select("seq_no", "shard_key", F.sha2(F.col("payload"), 256).alias("digest"))
 
 
-def resent_messages(messages: DataFrame) -> DataFrame:
-    """Messages repeating an earlier (shard_key, byte-identical payload) pair.
+def resent_messages(digests: DataFrame) -> DataFrame:
+    """Messages repeating an earlier (shard_key, byte-identical payload) pair, earlier by ``seq_no``.
 
-    Keyed state holds two numbers per distinct message; payloads are compared
-    through a SHA-256 digest, so state never holds message text.
+    Ranks the landed digests when they are read, so messages that arrived out of
+    order, in whatever micro-batch, count in the order of their numbers.
     """
-    keyed = messages.select("seq_no", "shard_key", F.sha2(F.col("payload"), 256).alias("digest"))
-    return keyed.groupBy("shard_key", "digest").applyInPandasWithState(
-        track_copies, RESENT_SCHEMA, RESENT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    same = Window.partitionBy("shard_key", "digest").orderBy("seq_no")
+    ranked = digests.withColumn("first_seq_no", F.first("seq_no").over(same)).withColumn("copies_so_far", F.row_number().over(same).cast("bigint"))
+    return ranked.where("copies_so_far >= 2").select("seq_no", "first_seq_no", "shard_key", "copies_so_far")
 
 
 def run_append(df: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,

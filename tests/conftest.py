@@ -11,7 +11,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         app_name="prodflow-tests",
-        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(checkpoints)},
+        **{"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(checkpoints), "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

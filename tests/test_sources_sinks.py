@@ -36,8 +36,8 @@ def test_publish_round_trip_and_counts(spark, tmp_path):
         [("f1", json.dumps(PRODUCTS[:5])), ("f2", json.dumps(PRODUCTS[5:]))], "file_name STRING, content STRING"
     )
     out = str(tmp_path / "stream")
-    messages, offered = publish(files, out)
-    assert offered == {"f1": 5, "f2": 3}
+    messages = publish(files, out)
+    assert {r.file_name: r["count"] for r in messages.groupBy("file_name").count().collect()} == {"f1": 5, "f2": 3}
     back = spark.read.schema("value STRING, key STRING").json(out)
     keys = {r.key: r["count"] for r in back.groupBy("key").count().collect()}
     assert keys == {"Acme": 4, "Borealis": 2, "Cirrus": 1, "None": 1}
