@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from prodflow.llm.bpe import COARSE, LOOSE, Memo
+from prodflow.llm.bpe import COARSE, LOOSE, slices
 from prodflow.llm.files import new_file, one_task_each, open_file, task_number
 from prodflow.llm.storage import written
 
 BLOCK = 1 << 16
+KNOWN_WORDS = 700_000
+MARKS = ".,;:!?"
 MAGIC = b"TOKPLAN1"
 MANIFEST = "path string, part int, docs long, tokens long"
 
@@ -36,23 +39,38 @@ MANIFEST = "path string, part int, docs long, tokens long"
 class LibraryEncoder:
     """Ids from the tokenizers library.
 
-    Words are encoded one by one and remembered: byte-level vocabularies never
-    merge across the space before a word.
+    Words are encoded once and remembered: byte-level vocabularies never merge
+    across the space before a word, nor between letters and the mark after them.
     """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encode = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        self._first, self._later = Memo(encode), Memo(lambda word: encode(" " + word))
-
-    def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *later = COARSE.split(text) if LOOSE.search(text) else text.split(" ")
-        return self._first[first] + b"".join(map(self._later.__getitem__, later))
+        self._tokenizer = Tokenizer.from_str(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._parts: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+
+    def _learn(self, parts: set[str]) -> None:
+        if len(self._parts) > KNOWN_WORDS:
+            self._parts.clear()
+        new = list(parts - self._parts.keys())
+        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._parts[part] = pack(f"<{len(found.ids)}I", *found.ids)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, 4 bytes each; the texts are held together, so hand in a bounded number."""
+        split = [COARSE.split(text) if LOOSE.search(text) else text.split(" ") for text in texts]
+        if len(self._words) > KNOWN_WORDS:
+            self._words.clear()
+        new = {word for words in split for word in words[1:]} - self._words.keys()
+        cut = {word: (" " + word[:-1], word[-1]) if word[:-1].isalpha() and word[-1] in MARKS else (" " + word, "") for word in new}
+        firsts = {words[0] for words in split}
+        self._learn(firsts.union(*cut.values()) if cut else firsts)
+        for word, (stem, mark) in cut.items():
+            self._words[word] = self._parts[stem] + self._parts[mark]
+        for words in split:
+            yield self._parts[words[0]] + b"".join(map(self._words.__getitem__, words[1:]))
 
 
 @lru_cache(maxsize=2)
@@ -162,8 +180,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, folder: str, end_id: int
         with new_file(folder, ".tokens") as (path, stream):
             writer = PlaneWriter(stream)
             while batch is not None:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
+                for rows in slices(batch, 2 << 20):
+                    texts = [text or "" for text in rows.column(1).to_pylist()]
+                    for doc_id, ids in zip(rows.column(0).to_pylist(), encoder.encode(texts)):
+                        writer.add(doc_id, ids + end)
                 batch = next(batches, None)
             count, tokens = writer.close()
         yield pa.RecordBatch.from_pylist(
