@@ -29,7 +29,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # A cut before a single space that starts a word is always a cut of SPLIT as well.
 COARSE = re.compile(r" (?=\S)")
 LOOSE = re.compile(r" (?:\s|$)")  # a space that starts no word
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 200_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -161,14 +161,16 @@ class SuffixAutomaton(dict):
         super().__init__()
         self._tokens = tokens
         self._begins = {token[:k] for token in tokens for k in range(len(token) + 1)}
+        self._states: dict[bytes, tuple[bytes, list[tuple[int, int]]]] = {}
 
     def __missing__(self, read: bytes) -> tuple[bytes, list[tuple[int, int]]]:
         state = next(read[k:] for k in range(len(read) + 1) if read[k:] in self._begins)
-        ends = [(self._tokens[state[k:]], len(state) - k) for k in range(len(state)) if state[k:] in self._tokens]
+        if state not in self._states:
+            self._states[state] = state, [(self._tokens[state[k:]], len(state) - k) for k in range(len(state)) if state[k:] in self._tokens]
         if len(self) >= CACHE_ENTRIES:
             self.clear()
-        self[read] = state, ends
-        return state, ends
+        self[read] = self._states[state]
+        return self._states[state]
 
 
 class Memo(dict):
