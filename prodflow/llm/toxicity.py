@@ -34,11 +34,15 @@ class ToxicityModel:
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """``(start, end, probability)`` of the sentences with a cue."""
-        if not self.weights:
+        lowered = text.lower()
+        cues = [cue for cue in self.weights if cue in lowered]  # far quicker than looking at every word
+        if not cues:
             return []
         found = []
         for sentence in SENTENCE.finditer(text):
-            known = [self.weights[w] for w in set(WORD.findall(sentence[0].lower())) if w in self.weights]
+            lowered = sentence[0].lower()
+            near = [cue for cue in cues if cue in lowered]
+            known = [self.weights[w] for w in set(WORD.findall(lowered)).intersection(near)] if near else []
             if known:
                 found.append((sentence.start(), sentence.end(), _sigmoid(self.bias + sum(known))))
         return found
@@ -115,12 +119,10 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     without cues.  Other columns are ignored.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cue = re.compile("|".join(map(re.escape, model.weights)) or r"(?!)", re.IGNORECASE)
         for batch in batches:
             scores, places = [], []
             for text in batch.column(1):
-                text = text.as_py() or ""
-                found = model.sentences(text) if cue.search(text) else []
+                found = model.sentences(text.as_py() or "")
                 scores.append(float(model.score(found)))
                 places.append([f"{start}:{end}" for start, end, p in found if p >= 0.5])
             yield pa.RecordBatch.from_arrays(
