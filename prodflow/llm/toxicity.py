@@ -62,10 +62,14 @@ def fit_texts(texts: list[str], labels: list[int], least_texts: int = 5, least_z
     """Learn from texts with labels 0 or 1.
 
     Cues are words of at least ``least_texts`` texts that occur in toxic ones more
-    often than chance allows by ``least_z`` standard deviations.
+    often than chance allows by ``least_z`` standard deviations.  A sentence counts
+    once, so that the words of one text with many copies do not become cues.
     """
-    toxic = np.array(labels, float)
-    words = [set(WORD.findall(t.lower())) for t in texts]
+    toxic, seen, words = np.array(labels, float), set(), []
+    for text in texts:
+        new = {s[0].lower() for s in SENTENCE.finditer(text)} - seen
+        seen |= new
+        words.append({w for s in new for w in WORD.findall(s)})
     everywhere = Counter(w for found in words for w in found)
     bad = Counter(w for found, label in zip(words, labels) if label for w in found)
     base = toxic.mean() if len(toxic) else 0.0
@@ -74,8 +78,9 @@ def fit_texts(texts: list[str], labels: list[int], least_texts: int = 5, least_z
     z = {w: (bad[w] - n * base) / np.sqrt(n * base * (1 - base)) for w, n in everywhere.items() if n >= least_texts}
     cues = sorted(w for w, value in z.items() if value >= least_z)
     place, doc, entries = {w: k for k, w in enumerate(cues)}, [], []
-    for k, (text, found) in enumerate(zip(texts, words)):
-        if not found.isdisjoint(place):
+    for k, text in enumerate(texts):
+        lowered = text.lower()
+        if any(cue in lowered for cue in cues):
             for sentence in SENTENCE.finditer(text):
                 if known := {place[w] for w in WORD.findall(sentence[0].lower()) if w in place}:
                     entries += [(len(doc), w) for w in known]
