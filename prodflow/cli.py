@@ -69,7 +69,7 @@ def _land(args: argparse.Namespace) -> int:
     from prodflow.streaming.ingest import Landing, run_message_ingest
 
     spark = _spark()
-    messages = message_stream(spark, args.stream_path, args.max_files_per_trigger).select(
+    messages = message_stream(spark, args.stream_path, max_bytes_per_trigger=args.max_bytes_per_trigger).select(
         F.lit(None).cast("bigint").alias("seq_no"), F.col("key").alias("shard_key"), F.col("value").alias("payload")
     )
     query = run_message_ingest(messages, Landing(args.landing), args.trigger_seconds, args.available_now)
@@ -115,7 +115,7 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--stream_path", required=True)
     c.add_argument("--landing", required=True, help="folder for raw, errors, journal and checkpoint")
     c.add_argument("--trigger_seconds", type=int, default=60)
-    c.add_argument("--max_files_per_trigger", type=int, default=None)
+    c.add_argument("--max_bytes_per_trigger", type=int, default=4 << 30, help="input of one micro-batch, so that a backlog runs as several")
     c.add_argument("--available_now", action="store_true", help="process what is there and stop")
     c.set_defaults(func=_land)
 

@@ -50,17 +50,6 @@ def judge_text(text: Column) -> Column:
     )
 
 
-def judge_payload(data: Column) -> Column:
-    """Error type of a base64 payload, or null when it holds one JSON object."""
-    raw = decode_bytes(data)
-    text = raw.cast("string")
-    return (
-        F.when(raw.isNull(), F.lit(INVALID_BASE64))
-        .when(~F.is_valid_utf8(text), F.lit(INVALID_UTF8))
-        .otherwise(judge_text(text))
-    )
-
-
 def instant_text(now: dt.datetime) -> str:
     """ISO-8601 UTC text of an instant, ``+00:00`` offset, fraction omitted when zero."""
     if now.tzinfo is None:

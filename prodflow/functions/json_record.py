@@ -187,7 +187,7 @@ def raw_scalar_texts(text: Column | str) -> Column:
     ``5.0``), which the variant encoding does not preserve.  Strings come back
     unquoted, so use this only together with the variant type.
     """
-    return F.from_json(_col(text), "map<string,string>")
+    return F.map_from_entries(F.map_entries(F.from_json(_col(text), "map<string,string>")))  # keeps the last of repeated keys
 
 
 def raw_token(text: Column | str, key: str) -> Column:

@@ -6,7 +6,7 @@ those rows whose line is one JSON object, with the object in ``rec``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -95,12 +95,15 @@ def infer_columns(records: DataFrame, text_col: str = "line", partition_col: str
     gives its type; any other mix, or only nulls, gives string.  ``records`` counts
     records holding the key.  The partition column is listed as string.
     """
-    raw = J.raw_scalar_texts(F.col(text_col))
-    per_value = record_fields(records.withColumn("raw", raw), ["raw"]).select(
-        "field", J.json_kind(F.col("value"), F.col("raw")[F.col("field")]).alias("kind")
-    )
-    kinds = per_value.groupBy("field").agg(
-        F.count(F.lit(1)).alias("records"),
+    # Keys are reduced to their kind before they become rows; one more entry counts the record itself.
+    entries = F.transform(F.map_entries(J.top_level_entries("rec")), lambda e: F.struct(
+        e["key"].alias("field"), J.json_kind(e["value"], F.col("raw")[e["key"]]).alias("kind")))
+    record = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("string").alias("kind")))
+    per_value = (records.select("rec", J.raw_scalar_texts(F.col(text_col)).alias("raw"))
+                 .select(F.inline(F.concat(record, entries))).select("field", "kind", F.lit(1).alias("n")))
+    none = records.sparkSession.range(1).select(F.lit(None).cast("string").alias("field"), F.lit("string").alias("kind"), F.lit(0).alias("n"))
+    kinds = per_value.where(F.col("field").isNull() | (F.col("field") != partition_col)).unionByName(none).groupBy("field").agg(
+        F.sum("n").alias("records"),
         F.collect_set(F.when(~F.col("kind").isin("null", "missing"), F.col("kind"))).alias("kinds"),
     )
     k = F.col("kinds")
@@ -111,15 +114,10 @@ def infer_columns(records: DataFrame, text_col: str = "line", partition_col: str
     dtype = F.when(only("integer"), F.lit("bigint")).when(only("integer", "float"), F.lit("double"))
     for kind in ("boolean", "object", "array", "string"):
         dtype = dtype.when(only(kind), F.lit(_KIND_TYPE[kind]))
-    columns = kinds.select(
-        F.col("field").alias("column_name"), dtype.otherwise(F.lit("string")).alias("data_type"),
-        F.lit(False).alias("is_partition"), "records",
-    )
-    partition = records.agg(F.count(F.lit(1)).alias("records")).select(
-        F.lit(partition_col).alias("column_name"), F.lit("string").alias("data_type"),
-        F.lit(True).alias("is_partition"), "records",
+    return kinds.select(
+        F.coalesce("field", F.lit(partition_col)).alias("column_name"), dtype.otherwise(F.lit("string")).alias("data_type"),
+        F.col("field").isNull().alias("is_partition"), "records",
     )
-    return columns.where(F.col("column_name") != partition_col).unionByName(partition)
 
 
 def stamp_date_mismatch(records: DataFrame) -> DataFrame:
@@ -188,5 +186,5 @@ def brand_spelling_variants(products: DataFrame) -> DataFrame:
     """
     per_text = products.where(F.col("Company").isNotNull()).groupBy("Company").agg(F.count(F.lit(1)).alias("records"))
     canon = per_text.select(canonical_brand(F.col("Company")).alias("canonical"), F.col("Company").alias("variant"), "records")
-    shared = canon.groupBy("canonical").agg(F.count(F.lit(1)).cast("int").alias("variants"))
-    return canon.join(shared.where(F.col("variants") >= 2), "canonical").select("canonical", "variant", "records", "variants")
+    variants = F.count(F.lit(1)).over(Window.partitionBy("canonical")).cast("int")
+    return canon.select("canonical", "variant", "records", variants.alias("variants")).where(F.col("variants") >= 2)

@@ -93,33 +93,6 @@ def products_from_lines(df: DataFrame, text_col: str = "line", keep: list[str] |
     return with_product_fields(parse_records(df, text_col), keep=keep)
 
 
-def extract_fields(df: DataFrame, payload_col: str, fields: dict[str, str]) -> DataFrame:
-    """Read named top-level fields out of a JSON payload column.
-
-    ``fields`` maps a key to ``text``, ``id``, ``price`` or ``present``; a missing key
-    or a payload that is not an object gives null.
-    """
-    rec = J.json_object(F.col(payload_col))
-    readers = {
-        "text": lambda k: J.text_field(rec, k),
-        "id": lambda k: J.id_field(rec, k),
-        "price": lambda k: J.price_field(rec, k),
-        "present": lambda k: J.is_present(rec, k),
-    }
-    return df.select("*", *[readers[kind](key).alias(key) for key, kind in fields.items()])
-
-
-def resolve_mixed_type(df: DataFrame, column: str, to: str = "double") -> DataFrame:
-    """Make one typed column out of a column read as text with values of mixed type.
-
-    Decimal-number text becomes the number; anything else becomes null, never an
-    error.  Used on tables whose JSON reader typed a mixed field as STRING.
-    """
-    if to != "double":
-        return df.withColumn(column, F.col(column).try_cast(to))
-    return df.withColumn(column, J.resolve_numeric_text(F.col(column).cast("string")))
-
-
 def latest_versions(records: DataFrame, stamp: Column) -> DataFrame:
     """The most recent landed version of each product id, with its version count.
 

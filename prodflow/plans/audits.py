@@ -78,11 +78,3 @@ def landed_file_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infer_raw_columns(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """The column listing a crawl of the given lines infers (see ``operators.audits.infer_columns``)."""
     return AU.infer_columns(R.parse_records(lines, text_col), text_col)
-
-
-def raw_lines_audit_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column listing inferred from the landed lines of a tables folder."""
-    S.configure(spark)
-    return infer_raw_columns(T.landed_lines(spark, tables_dir)).select(
-        "column_name", "data_type", "is_partition", F.col("records").cast("bigint")
-    )

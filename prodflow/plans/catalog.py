@@ -46,6 +46,20 @@ def _same_location(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
+def lines_table(table: str) -> str:
+    """Name of the table of text lines under a crawled table."""
+    return f"{table}_lines"
+
+
+def _make_way(spark: SparkSession, qualified: str) -> None:
+    """Drop the external table of this name, if there is one; refuse if it is managed, as its files would go too."""
+    kind = spark.catalog.getTable(qualified).tableType if spark.catalog.tableExists(qualified) else None
+    if kind == "MANAGED":
+        raise ValueError(f"{qualified} is a managed table; registering over it would delete its files")
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {'.'.join(map(quote_name, qualified.split('.')))}")
+
+
 def register_external_table(
     spark: SparkSession, database: str, table: str, path: str, fmt: str,
     schema: str | None = None, partition_cols: list[str] | None = None, replace: bool = True,
@@ -63,16 +77,13 @@ def register_external_table(
     if _same_location(table_location(spark, qualified), path) and not schema:
         spark.catalog.refreshTable(qualified)
         return qualified
-    if replace and spark.catalog.tableExists(qualified):
-        if spark.catalog.getTable(qualified).tableType == "MANAGED":
-            raise ValueError(f"{qualified} is a managed table; registering over it would delete its files")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if replace:
+        _make_way(spark, qualified)
+        if spark.catalog.tableExists(qualified):
+            spark.sql(f"DROP VIEW {name}")
     cols = f" ({schema})" if schema else ""
     parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_cols)})" if partition_cols else ""
-    opts = {
-        "text": " OPTIONS (lineSep '\\n')",
-        "json": " OPTIONS (mode 'PERMISSIVE', allowSingleQuotes 'false', allowNonNumericNumbers 'false')",
-    }.get(fmt, "")
+    opts = " OPTIONS (lineSep '\\n')" if fmt == "text" else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name}{cols} USING {fmt}{opts}{parts} LOCATION {path_literal(path)}")
     if partition_cols:
         refresh_partitions(spark, qualified)
@@ -80,7 +91,12 @@ def register_external_table(
 
 
 def refresh_partitions(spark: SparkSession, table: str) -> None:
-    """Make every partition folder found under the table visible, and drop cached listings."""
+    """Make every partition folder found under the table visible, and drop cached listings.
+
+    New keys of a crawled table become columns when it is crawled again.
+    """
+    if spark.catalog.getTable(table).tableType == "VIEW":
+        table = lines_table(table)
     spark.catalog.recoverPartitions(table)
     spark.catalog.refreshTable(table)
 
@@ -131,7 +147,9 @@ def sql_over_catalog(spark: SparkSession, sql: str) -> DataFrame:
 
 def infer_raw_table(spark: SparkSession, path: str, database: str, table: str | None = None) -> DataFrame:
     """Crawl landed JSON Lines at ``path`` and register them as a table named after
-    the folder (or ``table``); returns the inferred column listing."""
+    the folder (or ``table``); returns the inferred column listing.
+
+    A repeated crawl adds new dates and new keys and widens types that changed."""
     from prodflow.plans.seeds import catalog_raw_folder
 
     name = table or path.rstrip("/").rsplit("/", 1)[-1]
@@ -142,29 +160,43 @@ def create_raw_table_from_columns(
     spark: SparkSession, database: str, table: str, raw_path: str, columns: DataFrame,
     with_batch_level: bool = False,
 ) -> str:
-    """Register the raw JSON folder with an inferred column listing as its schema.
+    """Register the raw folder with an inferred column listing as its columns.
 
     ``columns`` is the output of ``operators.audits.infer_columns``: one row per key
-    (the listing is as small as the number of distinct keys).  Nested values are
-    declared as STRING so the reader keeps their JSON text.  Streamed landings
-    keep each micro-batch in a ``batch_id=N`` folder under its date; pass
-    ``with_batch_level`` to register that level too.
+    (the listing is as small as the number of distinct keys).  The lines themselves
+    become the table ``<table>_lines``, and ``table`` a view that reads each key from
+    them.  A value that does not fit its column's type reads as null and its record
+    stays.  Nested values are JSON text.
+
+    Column names ignore case while keys do not: of keys that differ only in case, the
+    one of most records keeps its name and the others get a number (``company_2``).
+    Streamed landings keep each micro-batch in a ``batch_id=N`` folder under its
+    date; pass ``with_batch_level`` to register that level too.
     """
-    spark_type = {"bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN", "string": "STRING"}
-    listed = columns.where(~F.col("is_partition")).select("column_name", "data_type").orderBy("column_name").collect()
-    seen: set[str] = set()
-    fields = []
-    for r in listed:
-        # Spark column names are case-insensitive; keys differing only in case share one column.
-        if r.column_name.lower() in seen or r.column_name.lower() == "processing_date":
-            continue
-        seen.add(r.column_name.lower())
-        fields.append(f"{quote_name(r.column_name)} {spark_type.get(r.data_type, 'STRING')}")
-    fields.append("processing_date STRING")
-    partitions = ["processing_date"]
-    if with_batch_level:
-        fields.append("batch_id BIGINT")
-        partitions.append("batch_id")
-    return register_external_table(
-        spark, database, table, raw_path, "json", schema=", ".join(fields), partition_cols=partitions
+    partitions = ["processing_date", "batch_id"] if with_batch_level else ["processing_date"]
+    lines = register_external_table(
+        spark, database, lines_table(table), raw_path, "text", partition_cols=partitions,
+        schema="value STRING, processing_date STRING" + (", batch_id BIGINT" if with_batch_level else ""),
+    )
+    spark_type = {"bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}
+    taken, fields = set(partitions), []
+    for r in columns.where(~F.col("is_partition")).orderBy(F.desc("records"), "column_name").collect():
+        name, number = r.column_name, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{r.column_name}_{number}"
+        taken.add(name.lower())
+        value = f"get(texts, array_position(keys, {path_literal(r.column_name)}) - 1)"
+        if r.data_type in spark_type:
+            value = f"try_cast({value} AS {spark_type[r.data_type]})"
+        fields.append(f"{value} AS {quote_name(name)}")
+    name = f"{quote_name(database)}.{quote_name(table)}"
+    _make_way(spark, f"{database}.{table}")
+    level, source = ", ".join(partitions), ".".join(map(quote_name, lines.split(".")))
+    # Reversed, so that the last value of a repeated key is found first.
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(fields + partitions)} FROM "
+        f"(SELECT reverse(map_keys(rec)) AS keys, reverse(map_values(rec)) AS texts, {level} FROM "
+        f"(SELECT from_json(value, 'map<string,string>') AS rec, {level} FROM {source}))"
     )
+    return f"{database}.{table}"

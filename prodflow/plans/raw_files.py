@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,37 +62,56 @@ def compact_partitions(
     spark: SparkSession, table: str, new_root: str, target_bytes: int = DEFAULT_TARGET_BYTES,
     partition_col: str = "processing_date",
 ) -> list[str]:
-    """Rewrite every partition of a text-lines table into few large files.
-
-    Each partition's lines are spread over ``ceil(bytes / target_bytes)`` buckets by
-    a hash of the line, and each bucket is written by one task, so a partition
-    ends with at most that many files.  The new files go to a new folder; each
-    partition is then pointed at its new folder in the catalog, so a reader of
-    the table sees either the old or the new files of a partition, never both.
-    The old files are left in place for the owner of the area to expire, and
-    ``new_root`` must not exist yet.
-    Returns the rewritten partition values.
+    """Rewrite the dates of a text-lines table that have too many files into few large ones.
+
+    A date's lines are spread over ``ceil(bytes / target_bytes)`` files at most; dates
+    with no more files than that stay as they are.  The new files go to ``new_root``,
+    which must not exist yet, and the catalog then points to them, so a reader of a
+    date partition sees either its old or its new files, never both.  The old files are
+    left in place for the owner of the area to expire.
+
+    Streamed landings have a further level, one folder per micro-batch.  Their lines
+    move to the date's last batch, and the partitions of its other batches become
+    empty (they stay in the catalog, so that a refresh does not add them again).  Such
+    a date changes in several catalog steps: let no reader or refresh start meanwhile.
+    Returns the rewritten dates.
     """
-    lines = spark.table(table)
-    sizes = lines.groupBy(partition_col).agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
-    counts = [(r[partition_col], max(1, math.ceil(r["bytes"] / target_bytes))) for r in sizes.collect()]
+    name = ".".join(map(C.quote_name, table.split(".")))
+    folders = sorted({path.rsplit("/", 1)[0] for path in spark.table(table).inputFiles()})
+    if not folders:
+        return []
+    date = F.url_decode(F.regexp_extract("path", f"/{partition_col}=([^/]+)/", 1))
+    sizes = spark.read.format("binaryFile").load(folders).select(date.alias("date"), "length")  # lists the files, reads none
+    counts = {}
+    for r in sizes.groupBy("date").agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")).collect():
+        enough = max(1, math.ceil(r.bytes / target_bytes))
+        if r.files > enough:
+            counts[r.date] = enough
     if not counts:
         return []
-    buckets_of = F.create_map(*[x for d, n in counts for x in (F.lit(d), F.lit(n))])
-    bucket = F.pmod(F.xxhash64("value"), buckets_of[F.col(partition_col)])
-    total_buckets = sum(n for _, n in counts)
+    buckets_of = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])
+    # The file name spreads a line that is repeated very often.
+    bucket = F.pmod(F.xxhash64("value", "_metadata.file_path"), buckets_of[F.col(partition_col)])
     (
-        lines.select("value", partition_col, bucket.alias("_bucket"))
-        .repartition(total_buckets, partition_col, "_bucket")
+        spark.table(table).where(F.col(partition_col).isin(list(counts)))
+        .select("value", partition_col, bucket.alias("_bucket"))
+        .repartition(sum(counts.values()), partition_col, "_bucket")
         .drop("_bucket")
         .write.mode("errorifexists").partitionBy(partition_col).text(new_root, lineSep="\n")
     )
-    db_table = C.quote_name(table.split(".")[0]) + "." + C.quote_name(table.split(".")[1])
-    for value, _ in counts:
-        location = f"{new_root.rstrip('/')}/{partition_col}={value}"
-        spark.sql(
-            f"ALTER TABLE {db_table} PARTITION ({C.quote_name(partition_col)} = {C.path_literal(value)}) "
-            f"SET LOCATION {C.path_literal(location)}"
-        )
+    batches: dict[str, list[int]] = {}
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        values = [unquote(level.split("=", 1)[1]) for level in spec.split("/")]
+        batches.setdefault(values[0], []).extend(map(int, values[1:]))
+
+    def move(partition: str, folder: str) -> None:
+        spark.sql(f"ALTER TABLE {name} PARTITION ({partition}) SET LOCATION {C.path_literal(f'{new_root.rstrip("/")}/{folder}')}")
+
+    for value in counts:
+        partition = f"{C.quote_name(partition_col)} = {C.path_literal(value)}"
+        *others, last = sorted(batches[value]) or [None]
+        for batch in others:
+            move(f"{partition}, batch_id = {batch}", "_emptied")
+        move(partition if last is None else f"{partition}, batch_id = {last}", f"{partition_col}={value}")
     spark.catalog.refreshTable(table)
-    return [d for d, _ in counts]
+    return sorted(counts)

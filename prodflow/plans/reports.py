@@ -22,7 +22,6 @@ from prodflow.operators import reports as RP
 from prodflow.plans import catalog as C
 from prodflow.sinks.files import sink_parquet_snappy
 from prodflow.sources import tables as T
-from prodflow.sources.files import scan_landed_text
 
 log = logging.getLogger(__name__)
 
@@ -75,14 +74,12 @@ def products_of_table(df: DataFrame, keep: list[str] | None = None) -> DataFrame
 def read_raw_products(spark: SparkSession, database: str, table: str, keep: list[str] | None = None) -> DataFrame:
     """Product rows of the raw table.
 
-    A crawled JSON table has the types of its last crawl, which later files may not
-    fit, so its lines are read as text and parsed by the record rules.
+    A crawled table has the types of its last crawl, which later files may not fit,
+    so its lines are read instead and parsed by the record rules.
     """
-    qualified = f"{database}.{table}"
-    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
-    if details.get("Provider", "").lower() == "json":
-        return products_of_table(scan_landed_text(spark, details["Location"]), keep=keep)
-    return products_of_table(T.spread_small_input(spark.table(qualified)), keep=keep)
+    source = f"{database}.{table}"
+    crawled = spark.catalog.getTable(source).tableType == "VIEW" and spark.catalog.tableExists(C.lines_table(source))
+    return products_of_table(spark.table(C.lines_table(source) if crawled else source), keep=keep)
 
 
 def landed_products(spark: SparkSession, tables_dir: str, keep: list[str] | None = None, with_rec: bool = False) -> DataFrame:

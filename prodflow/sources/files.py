@@ -42,22 +42,6 @@ def scan_landed_text(spark: SparkSession, path: str, partition_col: str = "proce
     )
 
 
-def scan_jsonl_partitioned(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Landed JSON Lines as typed columns via Spark's JSON reader, with the date from the path.
-
-    Pass a schema to skip inference; declare ``processing_date STRING`` in it.
-    """
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
-def scan_catalog_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """A whole table by catalog name."""
-    return spark.table(f"{database}.{table}")
-
-
 def stream_source(
     spark: SparkSession,
     folder: str,
@@ -65,12 +49,12 @@ def stream_source(
     fmt: str = "parquet",
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read files arriving in a folder as a stream, with a declared schema.
 
     ``file_glob`` limits the stream to matching file names; ``max_files_per_trigger``
-    or ``max_bytes_per_trigger`` (such as ``"64m"``) bounds the size of one
+    or ``max_bytes_per_trigger`` bounds the size of one
     micro-batch, so a backlog runs as several.
     """
     reader = spark.readStream.schema(schema).format(fmt)
@@ -84,7 +68,7 @@ def stream_source(
 
 
 def message_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                   max_bytes_per_trigger: str | None = None) -> DataFrame:
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Keyed messages published by ``sinks.files.publish_keyed``, as a stream."""
     return stream_source(spark, folder, MESSAGE_SCHEMA, fmt="json", max_files_per_trigger=max_files_per_trigger,
                          max_bytes_per_trigger=max_bytes_per_trigger).select("value", "key")

@@ -10,8 +10,6 @@ its own folder.
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,23 +18,6 @@ from prodflow import session as S
 from prodflow.operators import records as R
 from prodflow.operators import reports as RP
 
-Finish = Callable[[DataFrame], DataFrame]
-
-
-def run_snapshots(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,
-                  trigger_seconds: int | None = 60, finish: Finish | None = None) -> StreamingQuery:
-    """Run a streaming aggregate in complete mode, writing each result as a snapshot."""
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        snap = finish(batch) if finish else batch
-        snap.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/batch_id={batch_id}")
-
-    writer = agg.writeStream.outputMode("complete").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif trigger_seconds:
-        writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
-
 
 def run_updates(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,
                 trigger_seconds: int | None = 60) -> StreamingQuery:
@@ -64,13 +45,6 @@ def latest_per_group(spark: SparkSession, out_path: str, keys: list[str]) -> Dat
     return latest.select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
-def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
-    """The most recent snapshot written by ``run_snapshots``."""
-    snaps = spark.read.parquet(out_path)
-    latest = snaps.select(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == latest).drop("batch_id")
-
-
 def message_products(messages: DataFrame) -> DataFrame:
     """Product rows of the messages whose payload is one JSON object."""
     S.configure(messages.sparkSession)

@@ -11,6 +11,7 @@ from prodflow.operators import seeds as SD
 from prodflow.operators.records import with_json_value
 from prodflow.plans import catalog as C
 from prodflow.plans import reports as RPL
+from prodflow.plans.raw_files import compact_partitions
 from prodflow.plans.seeds import catalog_raw_folder, publish
 from prodflow.session import work_dir
 from prodflow.sinks.files import sink_jsonl_partitioned
@@ -85,3 +86,47 @@ def test_resent_messages_follow_their_numbers(spark):
 def test_digits_end_with_the_text(spark):
     files = spark.createDataFrame([("f", '[{"laptop_ID": "12\\n"}, {"laptop_ID": "12"}]')], FILES)
     assert [r.laptop_ID for r in SD.explode_seed_arrays(files).orderBy("element_index").collect()] == [None, 12]
+
+
+def _land(spark, path, day, *records):
+    lines = spark.createDataFrame([(json.dumps(r) if isinstance(r, dict) else r, day) for r in records], "line STRING, processing_date STRING")
+    sink_jsonl_partitioned(lines, path, "line", ["processing_date"])
+
+
+def test_keys_that_differ_only_in_case_are_two_columns(spark):
+    root = work_dir(spark, "cases")
+    _land(spark, f"{root}/raw", "2024-01-01", {"Company": "A", "company": "b"}, {"Company": "C", "it's": {"x": [1]}}, "not JSON",
+          '{"Company": "first", "Company": "last"}')
+    catalog_raw_folder(spark, f"{root}/raw", "cases_db", "raw")
+    found = spark.sql("SELECT Company, company_2, `it's`, processing_date FROM cases_db.raw").collect()
+    day = "2024-01-01"
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [("A", "b", None, day), ("C", None, '{"x":[1]}', day), (None, None, None, day), ("last", None, None, day)], key=str)
+
+
+def test_a_repeated_crawl_adds_dates_and_keys_and_widens_types(spark):
+    root = work_dir(spark, "again")
+    _land(spark, f"{root}/raw", "2024-01-01", {"Price_euros": 50})
+    catalog_raw_folder(spark, f"{root}/raw", "again_db", "raw")
+    assert dict(spark.table("again_db.raw").dtypes) == {"Price_euros": "bigint", "processing_date": "string"}
+    _land(spark, f"{root}/raw", "2024-01-02", {"Price_euros": 99.5, "new": True})
+    catalog_raw_folder(spark, f"{root}/raw", "again_db", "raw")
+    found = spark.table("again_db.raw").select("processing_date", "Price_euros", "new").collect()
+    assert sorted(map(tuple, found)) == [("2024-01-01", 50.0, None), ("2024-01-02", 99.5, True)]
+
+
+def test_compaction_of_many_small_batches(spark):
+    root = work_dir(spark, "batches")
+    lines = spark.range(40).select(
+        F.concat(F.lit('{"n": '), F.col("id") % 7, F.lit("}")).alias("value"), (F.col("id") % 20).alias("batch_id"),
+        F.when(F.col("id") < 30, "2024-01-01").otherwise("2024-01-02").alias("processing_date"))
+    lines.write.partitionBy("processing_date", "batch_id").text(f"{root}/raw")
+    C.ensure_database(spark, "batches_db", f"{root}/db")
+    table = C.register_raw_text_table(spark, "batches_db", "lines", f"{root}/raw")
+    content = lambda: sorted(map(tuple, spark.table(table).select("processing_date", "value").collect()))
+    before = content()
+    assert compact_partitions(spark, table, f"{root}/new", target_bytes=150) == ["2024-01-01", "2024-01-02"]
+    assert content() == before
+    files = [f.split("processing_date=")[1][:10] for f in spark.table(table).inputFiles()]
+    assert files.count("2024-01-01") <= 2 and files.count("2024-01-02") == 1  # 270 and 90 bytes
+    assert compact_partitions(spark, table, f"{root}/newer", target_bytes=150) == []

@@ -4,6 +4,7 @@ from fixtures import product_lines
 from prodflow.operators import records as R
 from prodflow.operators import reports as RP
 from prodflow.plans import audits, reports
+from prodflow.sources import tables
 
 LINES = "file_key STRING, line_no BIGINT, processing_date STRING, line STRING"
 
@@ -42,3 +43,8 @@ def test_spelling_normalisation_sees_distinct_texts_only(spark, sf001, capsys):
     plan = _plan(audits.brand_spelling_variants(spark, sf001), capsys)
     before_python = plan.split("ArrowEvalPython")[1]
     assert "HashAggregate" in before_python
+
+
+def test_crawl_and_spelling_audits_scan_once(spark, sf001, capsys):
+    for found in (audits.infer_raw_columns(tables.landed_lines(spark, sf001)), audits.brand_spelling_variants(spark, sf001)):
+        assert _plan(found, capsys).count("FileScan") == 1
