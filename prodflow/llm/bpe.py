@@ -30,6 +30,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 COARSE = re.compile(r" (?=\S)")
 LOOSE = re.compile(r" (?:\s|$)")  # a space that starts no word
 CACHE_ENTRIES = 200_000
+KNOWN_WORDS = 600_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -182,7 +183,7 @@ class Memo(dict):
 
     def __missing__(self, key: str) -> bytes:
         value = self._compute(key)
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         if len(key) < 100:
             self[key] = value
