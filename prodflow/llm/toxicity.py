@@ -10,20 +10,24 @@ probability to its label teaches the sentence weights without sentence labels.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from prodflow.llm.sampling import sampled
+from prodflow.llm.storage import written
 
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
-SAMPLE_CHARS = 3_000_000  # characters of the texts of each label that a model is learned from
+LEAST_TEXTS = 5
+LEAST_GAIN = 12.5     # in log-likelihood; as unlikely by chance as five standard deviations
+LEAST_ODDS = 4
+TEXTS_PER_CUE = 1000  # that cue weights are learned from
+RIDGE = 0.25          # a weight counts as normally distributed around 0 with variance 4
 
 
 @dataclass(frozen=True)
@@ -34,15 +38,14 @@ class ToxicityModel:
 
     def sentences(self, text: str) -> list[tuple[int, int, float]]:
         """``(start, end, probability)`` of the sentences with a cue."""
-        lowered = text.lower()
-        cues = [cue for cue in self.weights if cue in lowered]  # far quicker than looking at every word
+        cues = self.weights.keys() & set(WORD.findall(text.lower()))  # most texts have none
         if not cues:
             return []
         found = []
         for sentence in SENTENCE.finditer(text):
             lowered = sentence[0].lower()
             near = [cue for cue in cues if cue in lowered]
-            known = [self.weights[w] for w in set(WORD.findall(lowered)).intersection(near)] if near else []
+            known = [self.weights[w] for w in sorted(set(WORD.findall(lowered)).intersection(near))] if near else []
             if known:
                 found.append((sentence.start(), sentence.end(), _sigmoid(self.bias + sum(known))))
         return found
@@ -58,35 +61,95 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-x))
 
 
-def fit_texts(texts: list[str], labels: list[int], least_texts: int = 5, least_z: float = 5.0, steps: int = 400) -> ToxicityModel:
-    """Learn from texts with labels 0 or 1.
+def _log_odds_gain(n: Column, bad: Column, base: float) -> Column:
+    """How much likelier ``bad`` of ``n`` texts are under their own share of toxic ones than under ``base``, as a logarithm."""
+    part = lambda k, share: F.when(k > 0, k * F.log(k / n / share)).otherwise(0.0)
+    return part(bad, base) + part(n - bad, 1 - base)
 
-    Cues are words of at least ``least_texts`` texts that occur in toxic ones more
-    often than chance allows by ``least_z`` standard deviations.  A sentence counts
-    once, so that the words of one text with many copies do not become cues.
+
+def find_cues(rows: DataFrame) -> dict[str, int]:
+    """Words that labels single out among all ``rows (text, toxic)``, with the number of texts that each occurs in.
+
+    A cue occurs in at least ``LEAST_TEXTS`` texts, and in toxic ones more often than
+    chance allows.  In a large table that also holds for ordinary words with a slight
+    leaning, so the odds of its texts must be ``LEAST_ODDS`` times those of all texts.
+    A sentence counts for one text only, so that the words of one text with many
+    copies do not become cues.
+    """
+    def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, found = [], []
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = {" ".join(WORD.findall(s[0].lower())) for s in SENTENCE.finditer(text.as_py())} - {""}
+                keys += [key] * len(own)
+                found += own
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["key", "sentence"])
+
+    # The key of a text is its hash, with the label as the last bit.
+    keyed = rows.select(F.xxhash64("text").bitwiseAND(F.lit(-2)).bitwiseOR(F.col("toxic")).alias("key"), "text")
+    once = keyed.mapInArrow(sentences, "key long, sentence string").groupBy("sentence").agg(F.min("key").alias("key"))
+    words = F.array_distinct(F.split(F.concat_ws(" ", F.lit(""), F.collect_list("sentence")), " "))  # "" stands for the text itself
+    counts = (once.groupBy("key").agg(words.alias("words")).select(F.col("key").bitwiseAND(F.lit(1)).alias("toxic"), F.explode("words").alias("word"))
+              .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where("bad > 0"))
+    counts = written(counts, "toxic-words")
+    texts = counts.where("word = ''").first()
+    if texts is None or texts["bad"] == texts["n"]:
+        return {}
+    n, bad, base = F.col("n"), F.col("bad"), texts["bad"] / texts["n"]
+    cues = counts.where((F.col("word") != "") & (n >= LEAST_TEXTS) & (bad * (1 - base) >= LEAST_ODDS * base * (n - bad))
+                        & (_log_odds_gain(n, bad, base) >= LEAST_GAIN))
+    return {r["word"]: r["n"] for r in cues.orderBy("word").collect()}
+
+
+def _cases(rows: DataFrame, cues: dict[str, int]) -> list[Row]:
+    """``(toxic, sentences, weight)``: what a text shows of the cues, by place, and how many texts show the same.
+
+    Of the texts with frequent cues only a sample is taken and weighted up, at a
+    rate that leaves about ``TEXTS_PER_CUE`` texts of each cue; rare cues keep all.
+    """
+    place = {cue: k for k, cue in enumerate(cues)}
+    rates = [min(1.0, TEXTS_PER_CUE / n) for n in cues.values()]
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, found, weights = [], [], []
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+                text = text.as_py()
+                own = []
+                if not place.keys().isdisjoint(WORD.findall(text.lower())):
+                    own = [sorted({place[w] for w in WORD.findall(s[0].lower()) if w in place}) for s in SENTENCE.finditer(text)]
+                    own = sorted(filter(None, own))
+                rate = max((rates[k] for sentence in own for k in sentence), default=1.0)
+                if zlib.crc32(text.encode()) < rate * 2**32:
+                    labels.append(label)
+                    found.append(own)
+                    weights.append(1 / rate)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(labels, pa.int32()), pa.array(found, pa.list_(pa.list_(pa.int32()))), pa.array(weights, pa.float64())],
+                ["toxic", "sentences", "weight"])
+
+    cases = rows.mapInArrow(seen, "toxic int, sentences array<array<int>>, weight double")
+    return sorted(cases.groupBy("toxic", "sentences").agg(F.sum("weight").alias("weight")).collect())
+
+
+def fit(labelled: DataFrame, steps: int = 400) -> ToxicityModel:
+    """Learn from ``labelled (text, toxic, ...)``.
+
+    Cues are looked for in all rows, so that words of a small language or a rare
+    insult are found once the table holds enough of them.  Rows with a null text or
+    label are left out.  Without texts of both labels no sentence is ever toxic and
+    the score is the share of label 1.
     """
-    toxic, seen, words = np.array(labels, float), set(), []
-    for text in texts:
-        new = {s[0].lower() for s in SENTENCE.finditer(text)} - seen
-        seen |= new
-        words.append({w for s in new for w in WORD.findall(s)})
-    everywhere = Counter(w for found in words for w in found)
-    bad = Counter(w for found, label in zip(words, labels) if label for w in found)
-    base = toxic.mean() if len(toxic) else 0.0
-    if not 0 < base < 1:
-        return ToxicityModel({}, 0.0, float(base))
-    z = {w: (bad[w] - n * base) / np.sqrt(n * base * (1 - base)) for w, n in everywhere.items() if n >= least_texts}
-    cues = sorted(w for w, value in z.items() if value >= least_z)
-    place, doc, entries = {w: k for k, w in enumerate(cues)}, [], []
-    for k, text in enumerate(texts):
-        lowered = text.lower()
-        if any(cue in lowered for cue in cues):
-            for sentence in SENTENCE.finditer(text):
-                if known := {place[w] for w in WORD.findall(sentence[0].lower()) if w in place}:
-                    entries += [(len(doc), w) for w in known]
-                    doc.append(k)
-    row, column = np.array(entries, int).reshape(-1, 2).T
-    doc = np.array(doc, int)
+    rows = labelled.where("toxic in (0, 1) and text is not null").select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    rows = written(rows, "labelled")
+    cues = find_cues(rows)
+    cases = _cases(rows, cues)
+    toxic, weight = np.array([c["toxic"] for c in cases], float), np.array([c["weight"] for c in cases], float)
+    if not cues:
+        return ToxicityModel({}, 0.0, float(toxic @ weight / weight.sum()) if cases else 0.0)
+    sentences = [(k, sentence) for k, case in enumerate(cases) for sentence in case["sentences"]]
+    doc = np.array([k for k, _ in sentences], int)
+    row, column = np.array([(k, cue) for k, (_, sentence) in enumerate(sentences) for cue in sentence], int).reshape(-1, 2).T
 
     # Gradient ascent on the likelihood (Adam), on cue weights, bias and the leak's logit, with a small ridge.
     values = np.concatenate([np.ones(len(cues)), [0.0, -3.0]])
@@ -94,28 +157,17 @@ def fit_texts(texts: list[str], labels: list[int], least_texts: int = 5, least_z
     for step in range(1, steps + 1):
         p = np.clip(_sigmoid(values[-2] + np.bincount(row, values[column], len(doc))), 1e-9, 1 - 1e-9)
         leak = _sigmoid(values[-1])
-        log_clean = np.log1p(-leak) + np.bincount(doc, np.log1p(-p), len(texts))
+        log_clean = np.log1p(-leak) + np.bincount(doc, np.log1p(-p), len(cases))
         clean = np.clip(np.exp(log_clean), 1e-12, 1 - 1e-9)
-        slope = np.where(toxic > 0, clean / (1 - clean), -1.0)  # of the likelihood by -log(clean)
+        slope = weight * np.where(toxic > 0, clean / (1 - clean), -1.0)  # of the likelihood by -log(clean)
         by_sentence = slope[doc] * p
-        gradient = np.concatenate([np.bincount(column, by_sentence[row], len(cues)), [by_sentence.sum(), (slope * leak).sum()]]) / len(texts)
-        gradient[:-1] -= 1e-4 * values[:-1]
+        gradient = np.concatenate([np.bincount(column, by_sentence[row], len(cues)), [by_sentence.sum(), (slope * leak).sum()]])
+        gradient[:-1] -= RIDGE * values[:-1]
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         values += 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return ToxicityModel(dict(zip(cues, values.tolist())), float(values[-2]), float(_sigmoid(values[-1])))
 
 
-def fit(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> ToxicityModel:
-    """Learn from ``labelled (text, toxic, ...)``, with at most ``sample_chars`` characters of each label.
-
-    Rows with a null text or label are left out.  Without texts of both labels no
-    sentence is ever toxic and the score is the share of label 1.
-    """
-    rows = labelled.where("toxic in (0, 1) and text is not null").select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    found = sorted((r["text"], r["toxic"]) for r in sampled(rows, "toxic", sample_chars).collect())
-    return fit_texts([t for t, _ in found], [label for _, label in found])
-
-
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score, predicted, offending)`` for each row of ``docs (doc_id, text, ...)``.
 

@@ -159,3 +159,17 @@ def test_toxicity(spark):
         offending = [row.text[int(a):int(b)] for a, b in (place.split(":") for place in row.offending)]
         assert len(offending) == row.toxic and all("grumblehead" in s for s in offending)
     assert toxicity.fit(train.limit(0)).weights == {}
+
+
+def test_rare_toxic_words_are_learned(spark):
+    """A word in a hundredth of the toxic texts is a cue once it occurs often enough, however many texts there are."""
+    rng = random.Random(7)
+    words = speech(rng, ["ba", "ko", "ti", "ru"], 2000).split()
+
+    def text(k):
+        insult = "" if k % 2 else "you rarehead " if k % 200 == 0 else "you grumblehead "
+        return ". ".join([" ".join(rng.choices(words, k=200)), insult + " ".join(rng.choices(words, k=300))]) + "."
+
+    model = toxicity.fit(spark.createDataFrame([(text(k), 1 - k % 2) for k in range(5000)], "text string, toxic int"))
+    assert model.score(model.sentences("ba ko. rarehead ti ru.")) >= 0.5
+    assert model.score(model.sentences("ba ko. ti ru.")) < 0.5
