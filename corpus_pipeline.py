@@ -19,8 +19,14 @@ from prodflow.llm.storage import table, written
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language (no text, no letters); name the language where it is missing."""
+    """Drop documents without a language (no text, no letters); name the language where it is missing.
+
+    Languages are learned from the documents that name theirs.  If none does, all
+    documents with a letter stay, and their language stays unknown.
+    """
     model = language_id.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
