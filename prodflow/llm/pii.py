@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 
 from prodflow.llm.columns import let
 
+# Characters of an account number, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, countries in IBAN_LENGTHS.items())
 _OCTET = "0*(?:[0-9]|[1-9][0-9]|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
 
@@ -66,7 +73,7 @@ KINDS = (
     Kind("card", r"[0-9][ -]?[0-9]", r"(?:\G|(?<![0-9]))[0-9](?:[ -]?+[0-9])++",
          lambda match: _between(14, 19)(match) & luhn_valid(_digits(match)), 0.7, "card|visa|credit|karte|carte|tarjeta|paid"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _between(10, 15), 0.6, "phone|call|tel|mobile|fax|anruf"),
-    Kind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    Kind("iban", r"[A-Z]{2}[0-9]{2}", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])",
          iban_valid, 0.8, "iban|account|konto|compte|cuenta|bank"),
     # A plain group of digits is an identity number only where the words around it say so.
     Kind("id_number", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -97,11 +104,12 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         starts = F.aggregate(steps, F.array().cast("array<int>"),
                              lambda all_, step: F.concat(all_, F.array(F.coalesce(F.try_element_at(all_, F.lit(-1)), F.lit(0)) + step)))
         return let(starts, lambda at: F.filter(
-            F.transform(matches, lambda m, k: F.when(kind.confirm(m), _scored(gaps, k, at[k], at[k] + F.length(m)))),
+            F.transform(matches, lambda m, k: F.when(kind.confirm(m), _scored(at[k], at[k] + F.length(m)))),
             lambda span: span.isNotNull() & (span["score"] >= kind.needed)))
 
-    def _scored(gaps: Column, k: Column, start: Column, end: Column) -> Column:
-        near = F.lower(F.concat(F.right(gaps[k], F.lit(NEARBY)), F.lit(" "), F.left(gaps[k + 1], F.lit(NEARBY))))
+    def _scored(start: Column, end: Column) -> Column:
+        first = F.greatest(start - NEARBY, F.lit(0))
+        near = F.lower(F.concat(F.substr(text, first + 1, start - first), F.lit(" "), F.substr(text, end + 1, F.lit(NEARBY))))
         score = F.lit(kind.score) + F.when(near.rlike(rf"\b(?:{kind.context})"), 0.3).otherwise(0.0)
         return F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), end.cast("int").alias("end"),
                         F.lit(kind.name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"))

@@ -55,7 +55,8 @@ def test_very_long_runs(spark):
 
 def test_accounts_and_context(spark):
     rows = [("pay to GB82 WEST 1234 5698 7654 32 now", ["iban"]), ("pay to GB83 WEST 1234 5698 7654 32 now", []),
-            ("SSN 123-45-6789", ["id_number"]), ("part 123-45-6789", [])]
+            ("DE89 3704 0044 0532 0130 00 BIC", ["iban"]), ("DE89370400440532013000 12", ["iban"]),
+            ("SSN 123-45-6789", ["id_number"]), ("part 123-45-6789", []), ("SSN 123-45-6789, 234-56-7890", ["id_number"] * 2)]
     docs = spark.createDataFrame(rows, "text string, kinds array<string>")
     for row in docs.withColumn("found", pii_spans(F.col("text"))["kind"]).collect():
         assert row.found == row.kinds
