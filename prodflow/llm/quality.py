@@ -34,7 +34,9 @@ class Rules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.25
+    character_spread: float = 3.5           # times the median distance of a language's own texts
+    first_spread: float = 2.0               # the same, for the texts that references are made of
+    least_character_distance: float = 0.15  # lower limits are not taken: few texts, or copies, lie too close together
     max_word_distance: float = 0.4
     guard_characters: int = 200   # shorter texts are not judged by their characters
     guard_words: int = 60         # nor texts with fewer words by their words
@@ -45,41 +47,54 @@ def quality(docs: DataFrame, rules: Rules = Rules(), common_words: dict[str, tup
 
     References are the sums over all texts of a language (``lang``) that pass the
     counting rules, taken twice: the second time without the texts that are far from
-    the first, so that noise in the corpus does not become part of them.  ``lang`` has no part in judging a text, which is compared with
+    the first, so that noise in the corpus does not become part of them.  How far the
+    characters of a text may be from a language follows from the median distance of
+    the language's texts.  ``lang`` has no part in judging a text, which is compared with
     every language and takes the nearest.  A null text counts as empty: all counts
     are 0 and it is not kept.  Without any text of a known language no distance is
     taken and the counting rules decide alone.  Other columns are ignored.
     """
     counted = written(measures(docs, common_words), "quality").withColumn("base_failed", _base_failed(rules))
     plain = counted.where(~F.col("base_failed"))
-    first = _with_distances(plain, _references(plain, common_words))
-    judged = _with_distances(counted, _references(first.where(~_far(rules)), common_words))
+    # Noise in the first references lengthens every distance, so the first limit is a closer one.
+    first = _with_distances(plain, _references(plain, common_words), rules, rules.first_spread)
+    judged = _with_distances(counted, _references(first.where(~_far(rules)), common_words), rules, rules.character_spread)
     return judged.withColumn("kept", ~F.col("base_failed") & ~_far(rules)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "character_distance", "word_distance")
 
 
 def _references(counted: DataFrame, common_words: dict[str, tuple[str, ...]]) -> list[Row]:
-    """Summed histograms ``(language, classes, words)``, one row per language of the parameter that has texts."""
+    """Summed histograms and the median distance from them, ``(language, classes, words, median)``, of each language of the parameter that has texts."""
     size = len(CHARACTER_CLASSES) + 1
     rows = []
     for language, words in common_words.items():
         own = counted.where(F.col("lang") == language).select("classes", F.col("common")[language].alias("words"))
         total = lambda column, n: F.array(*[F.sum(F.col(column)[k]).cast("double") for k in range(n)]).alias(column)
         rows.append(own.agg(F.lit(language).alias("language"), total("classes", size), total("words", len(words) + 1)))
-    return [row for row in reduce(DataFrame.unionAll, rows).collect() if row["classes"][0] is not None]
-
-
-def _with_distances(counted: DataFrame, references: list[Row]) -> DataFrame:
-    """Adds the distances to the nearest language."""
+    found = [row for row in reduce(DataFrame.unionAll, rows).collect() if row["classes"][0] is not None]
+    if not found:
+        return []
+    own = [F.percentile_approx(F.when(F.col("lang") == r["language"], _distance(F.col("classes"), r["classes"])), 0.5, 1000) for r in found]
+    medians = counted.agg(*[median.alias(f"median{k}") for k, median in enumerate(own)]).first()
+    return [Row(**row.asDict(), median=median) for row, median in zip(found, medians)]
+
+
+def _with_distances(counted: DataFrame, references: list[Row], rules: Rules, spread: float) -> DataFrame:
+    """Adds the distances to the nearest language, and whether the characters are too far from every language."""
+    limit = lambda r: max(rules.least_character_distance, spread * r["median"])
+    apart = [_distance(F.col("classes"), r["classes"]) for r in references]
+    counted = counted.withColumn("apart", F.array(*apart) if apart else F.array(F.lit(0.0)))
+    odd = reduce(Column.__and__, [F.col("apart")[k] > limit(r) for k, r in enumerate(references)]) if references else F.lit(False)
     nearest = lambda values: F.array_min(F.array(*values)) if values else F.lit(0.0)
     return counted.withColumns({
-        "character_distance": nearest([_distance(F.col("classes"), r["classes"]) for r in references]),
+        "character_distance": F.array_min("apart"),
+        "odd_characters": odd,
         "word_distance": nearest([_distance(F.col("common")[r["language"]], r["words"]) for r in references])})
 
 
 def _far(rules: Rules) -> Column:
-    return ((F.col("n_chars") >= rules.guard_characters) & (F.col("character_distance") > rules.max_character_distance)
+    return ((F.col("n_chars") >= rules.guard_characters) & F.col("odd_characters")
             | (F.col("n_words") >= rules.guard_words) & (F.col("word_distance") > rules.max_word_distance))
 
 

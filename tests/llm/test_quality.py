@@ -55,6 +55,14 @@ def test_prose_is_kept_and_noise_is_not(spark):
     assert all(kept[k] for k in range(50)) and not kept[50] and not kept[51]
 
 
+def test_separated_word_lists_are_not_kept(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("etaoinshr", k=9))
+    texts = [prose(rng, 200) for _ in range(50)] + [" | ".join(word() for _ in range(25)) for _ in range(5)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality(docs).collect() if r.kept} == set(range(50))
+
+
 def test_without_references(spark):
     docs = spark.createDataFrame([(1, " ".join(f"w{k}" for k in range(30)), "xx")], "doc_id long, text string, lang string")
     assert quality(docs).first().kept
