@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from prodflow.llm import bpe, language_id, mixing, ngram_join, token_files, toxicity, warc
 from prodflow.llm.columns import WORD, whole_text
+from prodflow.llm.licenses import find_licenses
 from prodflow.llm.merkle import fingerprint, leaf_set, likeness, merkle_tree
 from prodflow.llm.neighbours import with_next_text
 from prodflow.llm.pii import BASE, pii_spans, span_list
@@ -120,3 +121,17 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's ids lie in the token files, read back from the files."""
     manifest = token_files.write_token_files(table(spark, folder, "documents"), vocabulary(), work_dir(spark, "tokens"))
     return token_files.read_token_files(manifest)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licences each document names or words, and where.
+
+    The score is 1 for a text that words a licence, 0.5 for one that only names it.
+    """
+    found = find_licenses(table(spark, folder, "documents"))
+    labels = lambda *lists: F.array_join(F.array_sort(F.array_distinct(F.concat(*lists))), ",")
+    named, worded = F.col("phrases")["label"], F.col("passages")["label"]
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(F.col("phrases")["first"]).alias("first_word"),
+        F.array_max(F.col("phrases")["first"]).alias("last_word"), labels(named).alias("base_labels"), labels(named, worded).alias("labels"),
+        F.when(F.size("passages") > 0, 1.0).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"), "passages")
