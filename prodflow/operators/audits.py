@@ -88,24 +88,31 @@ _KIND_TYPE = {"integer": "bigint", "float": "double", "boolean": "boolean",
               "object": "struct", "array": "array", "string": "string"}
 
 
-def infer_columns(records: DataFrame, text_col: str = "line", partition_col: str = "processing_date") -> DataFrame:
-    """Infer one column type per top-level key across all records.
+def field_kinds(records: DataFrame, text_col: str = "line", partition_col: str = "processing_date", by: list[str] | None = None) -> DataFrame:
+    """``(*by, field, records, kinds)``: how many records hold each top-level key, and the kinds of values it has.
 
-    All integers give bigint; integers and floats give double; one other kind
-    gives its type; any other mix, or only nulls, gives string.  ``records`` counts
-    records holding the key.  The partition column is listed as string.
+    The row with a null ``field`` counts the records themselves.  A key of the
+    partition column's name is left out.
     """
+    by = by or []
     # Keys are reduced to their kind before they become rows; one more entry counts the record itself.
     entries = F.transform(F.map_entries(J.top_level_entries("rec")), lambda e: F.struct(
         e["key"].alias("field"), J.json_kind(e["value"], F.col("raw")[e["key"]]).alias("kind")))
     record = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("string").alias("kind")))
-    per_value = (records.select("rec", J.raw_scalar_texts(F.col(text_col)).alias("raw"))
-                 .select(F.inline(F.concat(record, entries))).select("field", "kind", F.lit(1).alias("n")))
-    none = records.sparkSession.range(1).select(F.lit(None).cast("string").alias("field"), F.lit("string").alias("kind"), F.lit(0).alias("n"))
-    kinds = per_value.where(F.col("field").isNull() | (F.col("field") != partition_col)).unionByName(none).groupBy("field").agg(
-        F.sum("n").alias("records"),
+    per_value = (records.select(*by, "rec", J.raw_scalar_texts(F.col(text_col)).alias("raw"))
+                 .select(*by, F.inline(F.concat(record, entries))))
+    return per_value.where(F.col("field").isNull() | (F.col("field") != partition_col)).groupBy(*by, "field").agg(
+        F.count(F.lit(1)).alias("records"),
         F.collect_set(F.when(~F.col("kind").isin("null", "missing"), F.col("kind"))).alias("kinds"),
     )
+
+
+def columns_of_kinds(kinds: DataFrame, partition_col: str = "processing_date") -> DataFrame:
+    """One column type per top-level key, from ``field_kinds`` of any parts of the records."""
+    none = kinds.sparkSession.range(1).select(F.lit(None).cast("string").alias("field"), F.lit(0).cast("bigint").alias("records"),
+                                              F.array().cast("array<string>").alias("kinds"))
+    merged = kinds.select("field", "records", "kinds").unionByName(none).groupBy("field").agg(
+        F.sum("records").alias("records"), F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds"))
     k = F.col("kinds")
 
     def only(*names):
@@ -114,12 +121,22 @@ def infer_columns(records: DataFrame, text_col: str = "line", partition_col: str
     dtype = F.when(only("integer"), F.lit("bigint")).when(only("integer", "float"), F.lit("double"))
     for kind in ("boolean", "object", "array", "string"):
         dtype = dtype.when(only(kind), F.lit(_KIND_TYPE[kind]))
-    return kinds.select(
+    return merged.select(
         F.coalesce("field", F.lit(partition_col)).alias("column_name"), dtype.otherwise(F.lit("string")).alias("data_type"),
         F.col("field").isNull().alias("is_partition"), "records",
     )
 
 
+def infer_columns(records: DataFrame, text_col: str = "line", partition_col: str = "processing_date") -> DataFrame:
+    """Infer one column type per top-level key across all records.
+
+    All integers give bigint; integers and floats give double; one other kind
+    gives its type; any other mix, or only nulls, gives string.  ``records`` counts
+    records holding the key.  The partition column is listed as string.
+    """
+    return columns_of_kinds(field_kinds(records, text_col, partition_col), partition_col)
+
+
 def stamp_date_mismatch(records: DataFrame) -> DataFrame:
     """Records whose processed_at stamp is missing, unparseable or on another date
     than the partition they sit in."""

@@ -156,6 +156,19 @@ def infer_raw_table(spark: SparkSession, path: str, database: str, table: str |
     return catalog_raw_folder(spark, path, database, name)
 
 
+def names_of_keys(columns: DataFrame, partitions: list[str]) -> dict[str, tuple[str, str]]:
+    """The column name and type of each key in a column listing; keys of most records choose first."""
+    taken, names = set(partitions), {}
+    for r in columns.where(~F.col("is_partition")).orderBy(F.desc("records"), "column_name").collect():
+        name, number = r.column_name, 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{r.column_name}_{number}"
+        taken.add(name.lower())
+        names[r.column_name] = name, r.data_type
+    return names
+
+
 def create_raw_table_from_columns(
     spark: SparkSession, database: str, table: str, raw_path: str, columns: DataFrame,
     with_batch_level: bool = False,
@@ -166,7 +179,8 @@ def create_raw_table_from_columns(
     (the listing is as small as the number of distinct keys).  The lines themselves
     become the table ``<table>_lines``, and ``table`` a view that reads each key from
     them.  A value that does not fit its column's type reads as null and its record
-    stays.  Nested values are JSON text.
+    stays.  Nested values are JSON text.  Lines that are not exactly one JSON object are
+    no records.
 
     Column names ignore case while keys do not: of keys that differ only in case, the
     one of most records keeps its name and the others get a number (``company_2``).
@@ -179,24 +193,24 @@ def create_raw_table_from_columns(
         schema="value STRING, processing_date STRING" + (", batch_id BIGINT" if with_batch_level else ""),
     )
     spark_type = {"bigint": "BIGINT", "double": "DOUBLE", "boolean": "BOOLEAN"}
-    taken, fields = set(partitions), []
-    for r in columns.where(~F.col("is_partition")).orderBy(F.desc("records"), "column_name").collect():
-        name, number = r.column_name, 1
-        while name.lower() in taken:
-            number += 1
-            name = f"{r.column_name}_{number}"
-        taken.add(name.lower())
-        value = f"get(texts, array_position(keys, {path_literal(r.column_name)}) - 1)"
-        if r.data_type in spark_type:
-            value = f"try_cast({value} AS {spark_type[r.data_type]})"
+    fields = []
+    for key, (name, data_type) in names_of_keys(columns, partitions).items():
+        value = f"get(texts, array_position(keys, {path_literal(key)}) - 1)"
+        if data_type in spark_type:
+            value = f"try_cast({value} AS {spark_type[data_type]})"
         fields.append(f"{value} AS {quote_name(name)}")
     name = f"{quote_name(database)}.{quote_name(table)}"
     _make_way(spark, f"{database}.{table}")
     level, source = ", ".join(partitions), ".".join(map(quote_name, lines.split(".")))
-    # Reversed, so that the last value of a repeated key is found first.
+    # A line is read as the first of two objects, the second of which holds a hash of the line: text that is
+    # not exactly one object moves or loses the hash.  Exploding at most one record drops such lines while
+    # parsing each once.  Keys are reversed, so that the last value of a repeated key is found first.
+    seal = "CAST(xxhash64(value) AS STRING)"
+    parsed = (f"from_json(concat('[', value, '\\n,{{\"\":\"', {seal}, '\"}}]'), 'array<map<string,string>>', "
+              "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))")
     spark.sql(
         f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(fields + partitions)} FROM "
-        f"(SELECT reverse(map_keys(rec)) AS keys, reverse(map_values(rec)) AS texts, {level} FROM "
-        f"(SELECT from_json(value, 'map<string,string>') AS rec, {level} FROM {source}))"
+        f"(SELECT reverse(map_keys(recs[0])) AS keys, reverse(map_values(recs[0])) AS texts, {level} FROM "
+        f"(SELECT explode(filter(array({parsed}), recs -> size(recs) = 2 AND recs[0] IS NOT NULL AND recs[1][''] = {seal})) AS recs, {level} FROM {source}))"
     )
     return f"{database}.{table}"

@@ -95,13 +95,14 @@ def _land(spark, path, day, *records):
 
 def test_keys_that_differ_only_in_case_are_two_columns(spark):
     root = work_dir(spark, "cases")
-    _land(spark, f"{root}/raw", "2024-01-01", {"Company": "A", "company": "b"}, {"Company": "C", "it's": {"x": [1]}}, "not JSON",
+    _land(spark, f"{root}/raw", "2024-01-01", {"Company": "A", "company": "b"}, {"Company": "C", "it's": {"x": [1]}}, "not JSON", "", "[1]", "7", "null",
+          '{"Company": "x"} trailing', '{"Company": "x"}, {"Company": "y"}', "{'Company': 'x'}", '{"n": NaN}', '{"Company": "cut',
           '{"Company": "first", "Company": "last"}')
     catalog_raw_folder(spark, f"{root}/raw", "cases_db", "raw")
     found = spark.sql("SELECT Company, company_2, `it's`, processing_date FROM cases_db.raw").collect()
     day = "2024-01-01"
     assert sorted(map(tuple, found), key=str) == sorted(
-        [("A", "b", None, day), ("C", None, '{"x":[1]}', day), (None, None, None, day), ("last", None, None, day)], key=str)
+        [("A", "b", None, day), ("C", None, '{"x":[1]}', day), ("last", None, None, day)], key=str)
 
 
 def test_a_repeated_crawl_adds_dates_and_keys_and_widens_types(spark):
