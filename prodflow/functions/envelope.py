@@ -50,6 +50,19 @@ def judge_text(text: Column) -> Column:
     )
 
 
+def without_special_numbers(text: Column) -> Column:
+    """JSON text with ``NaN``, ``Infinity`` and ``-Infinity`` replaced by ``null`` where they stand outside of strings.
+
+    Escaped backslashes and quotes first become control characters, which JSON text
+    cannot hold, so that every other piece between quotes is a string.
+    """
+    marked = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+    number = r"(?<![\w.+-])(NaN|-?Infinity)(?![\w.+-])"
+    pieces = F.transform(F.split(marked, '"'), lambda piece, i: F.when(i % 2 == 0, F.regexp_replace(piece, number, "null")).otherwise(piece))
+    mended = F.replace(F.replace(F.array_join(pieces, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.when(text.rlike("[\x01\x02]") | ~text.rlike("NaN|Infinity"), text).otherwise(mended)
+
+
 def instant_text(now: dt.datetime) -> str:
     """ISO-8601 UTC text of an instant, ``+00:00`` offset, fraction omitted when zero."""
     if now.tzinfo is None:
