@@ -30,7 +30,8 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 COARSE = re.compile(r" (?=\S)")
 LOOSE = re.compile(r" (?:\s|$)")  # a space that starts no word
 CACHE_ENTRIES = 200_000
-KNOWN_WORDS = 600_000
+ENTRY_BYTES = 140  # what Python needs for a short text and short bytes in a dictionary
+WORD_BYTES = 96 << 20  # of remembered words in a Python worker
 
 
 def byte_letters() -> dict[int, str]:
@@ -69,8 +70,8 @@ class BytePairEncoder:
         self._suffixes = SuffixAutomaton(self._whole)
         special = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         self._special = re.compile(f"({special})") if special else None
-        self._pieces = Memo(lambda piece: pack(f"<{len(ids := self.encode_bytes(piece.encode()))}I", *ids))
-        self._first, self._later = Memo(self._split), Memo(lambda word: self._split(" " + word))
+        self._after_space = Memo(lambda word: self._split(" " + word), WORD_BYTES * 7 // 8)
+        self._pieces = Memo(self._merged, WORD_BYTES // 8)
 
     def _meet(self, a: int, b: int, before: float = float("inf")) -> bool:
         """Whether tokens ``a`` and ``b`` come up side by side when their bytes are encoded together.
@@ -137,13 +138,18 @@ class BytePairEncoder:
         if not text:
             return b""
         first, *later = COARSE.split(text) if LOOSE.search(text) else text.split(" ")
-        return self._first[first] + b"".join(map(self._later.__getitem__, later))
+        return self._split(first) + b"".join(map(self._after_space.__getitem__, later))
 
     def _split(self, text: str) -> bytes:
         """The ids of a first-level part: pieces are merged one by one."""
-        if text[1:].isalpha() and text[0] == " ":
-            return self._pieces[text]
-        return b"".join(map(self._pieces.__getitem__, SPLIT.findall(text)))
+        if text[:1] == " " and text[1:].isalpha():
+            return self._merged(text)
+        return b"".join(self._after_space[piece[1:]] if piece[0] == " " and piece[1:].isalpha() else self._pieces[piece] for piece in SPLIT.findall(text))
+
+    def _merged(self, piece: str) -> bytes:
+        """The ids of a piece, which is merged as a whole."""
+        ids = self.encode_bytes(piece.encode())
+        return pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: bytes) -> str:
         """The text of ids as ``encode`` returns them; bytes that are not UTF-8 become U+FFFD."""
@@ -175,19 +181,33 @@ class SuffixAutomaton(dict):
 
 
 class Memo(dict):
-    """Remembers the results of a function; starts anew when it is full."""
+    """Remembers the results of a function in about ``most_bytes``.
+
+    When half of that is new, all that was not used since the last time is forgotten.
+    """
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], most_bytes: int):
         super().__init__()
-        self._compute = compute
+        self._compute, self._most, self._held, self._older = compute, most_bytes // 2, 0, {}
 
     def __missing__(self, key: str) -> bytes:
-        value = self._compute(key)
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
+        value = self._older.pop(key, None)
+        if value is None:
+            value = self._compute(key)
+        self.remember(key, value)
+        return value
+
+    def remember(self, key: str, value: bytes) -> None:
         if len(key) < 100:
             self[key] = value
-        return value
+            self._held += ENTRY_BYTES + len(key) + len(value)
+            if self._held > self._most:
+                self._older, self._held = dict(self), 0
+                self.clear()
+
+    def known(self, key: str) -> bool:
+        """Whether the result for a key is remembered; if so, it stays for now."""
+        return key in self or key in self._older and self[key] is not None
 
 
 @lru_cache(maxsize=2)

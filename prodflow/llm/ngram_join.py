@@ -43,11 +43,12 @@ CHUNK = 32             # MinHash values compared between two prunings
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, bands: int = 32, rows: int = 5,
                     tolerance: float = 1e-6) -> DataFrame:
-    """One row ``(doc_id, class_id, n_links, copy_of)`` per row of ``docs (doc_id, text, ...)``.
+    """One row ``(doc_id, class_id, n_links, copy_of, text_key)`` per row of ``docs (doc_id, text, ...)``.
 
     ``class_id`` is the smallest ``doc_id`` among all texts connected to this one
     by links, ``n_links`` the number of other rows linked to it and ``copy_of``
-    the smallest ``doc_id`` with the same n-gram set.  A text that no other
+    the smallest ``doc_id`` with the same n-gram set.  ``text_key`` is the text's hash
+    (``xxhash64``), which tells rows with one id apart.  A text that no other
     resembles is its own class with 0 links.
 
     Texts with fewer than ``words`` words are one n-gram of all their words.
@@ -56,8 +57,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
     Repeated rows are copies of each other.  Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    marked = written(docs.where("doc_id is not null and text is not null")
-                     .mapInArrow(_Signer(words, bands, rows), "doc_id long, set_key long, chars long, bands array<long>"), "signatures")
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    marked = written(keyed.where("doc_id is not null and text is not null")
+                     .mapInArrow(_Signer(words, bands, rows), "doc_id long, text_key long, set_key long, chars long, bands array<long>"), "signatures")
     sets = marked.groupBy("set_key").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("copies"), F.max("chars").alias("chars"))
     units = _units(docs, marked, sets)
     compare = _Comparer(words, bands * rows, threshold, tolerance)
@@ -71,9 +73,9 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, words: int = 5, ban
     classes = known.groupBy("root").agg(F.min("copy_of").alias("class_id"))
     known = known.join(classes, "root").select(
         "set_key", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copy_of")
-    found = marked.select("doc_id", "set_key").join(known, "set_key").select("doc_id", "class_id", "n_links", "copy_of")
-    alone = docs.where("doc_id is null or text is null or not text rlike '[^ \\\\x09-\\\\x0D]'").select(
-        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.col("doc_id").alias("copy_of"))
+    found = marked.select("doc_id", "text_key", "set_key").join(known, "set_key").select("doc_id", "class_id", "n_links", "copy_of", "text_key")
+    alone = keyed.where("doc_id is null or text is null or not text rlike '[^ \\\\x09-\\\\x0D]'").select(
+        "doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"), F.col("doc_id").alias("copy_of"), "text_key")
     return found.unionAll(alone)
 
 
@@ -122,8 +124,8 @@ class _Signer:
         salt = np.arange(self.bands, dtype=np.uint64)
         place = np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
-            ids, keys, chars, values = [], [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids, texts, keys, chars, values = [], [], [], [], []
+            for doc_id, text, text_key in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 data = text.as_buffer()
                 grams = shingle_set(data, self.words)
                 if not len(grams):
@@ -134,14 +136,15 @@ class _Signer:
                     band = (band ^ signature[:, k]) * place
                     band = band ^ (band >> np.uint64(29))
                 ids.append(doc_id)
+                texts.append(text_key)
                 keys.append(set_key(grams))
                 chars.append(data.size)
                 values.append(band.view(np.int64))
             offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * self.bands)
             bands = pa.array(np.concatenate(values) if values else np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(keys, pa.int64()), pa.array(chars, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, bands)], ["doc_id", "set_key", "chars", "bands"])
+                [*(pa.array(column, pa.int64()) for column in (ids, texts, keys, chars)), pa.ListArray.from_arrays(offsets, bands)],
+                ["doc_id", "text_key", "set_key", "chars", "bands"])
 
 
 class _Comparer:

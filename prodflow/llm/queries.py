@@ -104,8 +104,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic each document is and which sentences make it so, learned from the labelled ones that are not held out."""
     docs = table(spark, folder, "documents")
-    labels = table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(toxicity.labelled_texts(docs, table(spark, folder, "labels").where(~held_out())))
     found = toxicity.scored(docs, model)
     return found.select("doc_id", held_out().alias("held_out"), "score", "predicted", "offending")
 

@@ -19,14 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from prodflow.llm.shingles import shingle_set
 from prodflow.llm.storage import written
 
+_LAST = np.uint64(2**64 - 1)
+_ODD = np.uint64(0xC2B2AE3D27D4EB4F)
+
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 LEAST_TEXTS = 5
 LEAST_GAIN = 12.5     # in log-likelihood; as unlikely by chance as five standard deviations
 LEAST_ODDS = 4
+MOST_CUES = 5000
 TEXTS_PER_CUE = 1000  # that cue weights are learned from
+HELD_WORDS = 300_000  # that a task counts before it passes them on
+MOST_LABELS = 1_000_000
 RIDGE = 0.25          # a weight counts as normally distributed around 0 with variance 4
 
 
@@ -67,38 +74,70 @@ def _log_odds_gain(n: Column, bad: Column, base: float) -> Column:
     return part(bad, base) + part(n - bad, 1 - base)
 
 
+def copies_of_texts(rows: DataFrame) -> DataFrame:
+    """``(key, copies)``: how many of ``rows (text, ...)`` a text stands for together with its copies and near copies.
+
+    ``key`` is the text's hash; texts without copies are left out.  Near copies are
+    told by two MinHash values of their word 5-grams, of which they nearly always
+    share one.
+    """
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(1):
+                shingles = shingle_set(text.as_buffer().to_pybytes(), 5)
+                found.append((shingles.min(initial=_LAST), (shingles * _ODD).min(initial=_LAST)))
+            values = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values[:, 0]), pa.array(values[:, 1])], ["key", "a", "b"])
+
+    sketches = written(rows.select(F.xxhash64("text"), "text").mapInArrow(sketch, "key long, a long, b long"), "text-sketches")
+    for value in ("a", "b"):
+        shared = sketches.groupBy(value).agg(F.count("*").alias(f"with_{value}")).where(F.col(f"with_{value}") > 1)
+        sketches = sketches.join(shared, value, "left")
+    copies = F.greatest("with_a", "with_b")
+    return sketches.where(copies.isNotNull()).groupBy("key").agg(F.max(copies).alias("copies"))
+
+
 def find_cues(rows: DataFrame) -> dict[str, int]:
     """Words that labels single out among all ``rows (text, toxic)``, with the number of texts that each occurs in.
 
     A cue occurs in at least ``LEAST_TEXTS`` texts, and in toxic ones more often than
     chance allows.  In a large table that also holds for ordinary words with a slight
     leaning, so the odds of its texts must be ``LEAST_ODDS`` times those of all texts.
-    A sentence counts for one text only, so that the words of one text with many
-    copies do not become cues.
+    A text and its copies count as one, so that the words of one text with many copies
+    do not become cues.  Of more than ``MOST_CUES`` cues the clearest are taken.
     """
-    def sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, list[float]] = {}
+
+        def summed() -> pa.RecordBatch:
+            n, bad = zip(*counts.values())
+            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(n, pa.float64()), pa.array(bad, pa.float64())], ["word", "n", "bad"])
+
         for batch in batches:
-            keys, found = [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = {" ".join(WORD.findall(s[0].lower())) for s in SENTENCE.finditer(text.as_py())} - {""}
-                keys += [key] * len(own)
-                found += own
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.string())], ["key", "sentence"])
-
-    # The key of a text is its hash, with the label as the last bit.
-    keyed = rows.select(F.xxhash64("text").bitwiseAND(F.lit(-2)).bitwiseOR(F.col("toxic")).alias("key"), "text")
-    once = keyed.mapInArrow(sentences, "key long, sentence string").groupBy("sentence").agg(F.min("key").alias("key"))
-    words = F.array_distinct(F.split(F.concat_ws(" ", F.lit(""), F.collect_list("sentence")), " "))  # "" stands for the text itself
-    counts = (once.groupBy("key").agg(words.alias("words")).select(F.col("key").bitwiseAND(F.lit(1)).alias("toxic"), F.explode("words").alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where("bad > 0"))
+            for text, toxic, weight in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                for word in {"", *WORD.findall(text.as_py().lower())}:  # "" stands for the text itself
+                    count = counts.setdefault(word, [0.0, 0.0])
+                    count[0] += weight
+                    count[1] += weight * toxic
+                if len(counts) > HELD_WORDS:
+                    yield summed()
+                    counts.clear()
+        if counts:
+            yield summed()
+
+    copies = written(copies_of_texts(rows), "text-copies").withColumnRenamed("key", "copied")  # as many rows as labels at most
+    weighted = rows.join(F.broadcast(copies), F.xxhash64("text") == F.col("copied"), "left").select("text", "toxic", 1 / F.coalesce("copies", F.lit(1)))
+    total = lambda column: F.round(F.sum(column), 3).alias(column)  # the same in whatever order fractions are added
+    counts = weighted.mapInArrow(words, "word string, n double, bad double").groupBy("word").agg(total("n"), total("bad")).where("bad > 0")
     counts = written(counts, "toxic-words")
     texts = counts.where("word = ''").first()
     if texts is None or texts["bad"] == texts["n"]:
         return {}
     n, bad, base = F.col("n"), F.col("bad"), texts["bad"] / texts["n"]
-    cues = counts.where((F.col("word") != "") & (n >= LEAST_TEXTS) & (bad * (1 - base) >= LEAST_ODDS * base * (n - bad))
-                        & (_log_odds_gain(n, bad, base) >= LEAST_GAIN))
-    return {r["word"]: r["n"] for r in cues.orderBy("word").collect()}
+    gain = _log_odds_gain(n, bad, base)
+    cues = counts.where((F.col("word") != "") & (n >= LEAST_TEXTS) & (bad * (1 - base) >= LEAST_ODDS * base * (n - bad)) & (gain >= LEAST_GAIN))
+    return {r["word"]: r["n"] for r in sorted(cues.orderBy(gain.desc(), "word").limit(MOST_CUES).collect())}
 
 
 def _cases(rows: DataFrame, cues: dict[str, int]) -> list[Row]:
@@ -132,16 +171,27 @@ def _cases(rows: DataFrame, cues: dict[str, int]) -> list[Row]:
     return sorted(cases.groupBy("toxic", "sentences").agg(F.sum("weight").alias("weight")).collect())
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELS) -> DataFrame:
+    """``(text, toxic)`` of the ``docs (doc_id, text, ...)`` that ``labels (doc_id, toxic, ...)`` mark.
+
+    Labels are handed to every task, so that texts need not be shuffled.  That bounds
+    their number: of more than ``most`` labels, all toxic ones come first.
+    """
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    known = known.orderBy(F.desc("toxic"), F.xxhash64("doc_id")).limit(most)
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic")
+
+
 def fit(labelled: DataFrame, steps: int = 400) -> ToxicityModel:
     """Learn from ``labelled (text, toxic, ...)``.
 
     Cues are looked for in all rows, so that words of a small language or a rare
     insult are found once the table holds enough of them.  Rows with a null text or
     label are left out.  Without texts of both labels no sentence is ever toxic and
-    the score is the share of label 1.
+    the score is the share of label 1.  The rows are read three times; keep them cheap
+    to read, as by ``labelled_texts``.
     """
     rows = labelled.where("toxic in (0, 1) and text is not null").select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    rows = written(rows, "labelled")
     cues = find_cues(rows)
     cases = _cases(rows, cues)
     toxic, weight = np.array([c["toxic"] for c in cases], float), np.array([c["weight"] for c in cases], float)

@@ -173,3 +173,23 @@ def test_rare_toxic_words_are_learned(spark):
     model = toxicity.fit(spark.createDataFrame([(text(k), 1 - k % 2) for k in range(5000)], "text string, toxic int"))
     assert model.score(model.sentences("ba ko. rarehead ti ru.")) >= 0.5
     assert model.score(model.sentences("ba ko. ti ru.")) < 0.5
+
+
+def test_repeated_insults_are_learned(spark):
+    """A sentence that many texts share counts for each of them; a text with many near copies counts once."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("etaoinshrdlu", k=5))
+    prose = lambda n: " ".join(word() for _ in range(n)) + "."
+    rows = [(prose(30) + " You grumblehead.", 1) for _ in range(120)] + [(prose(30), 0) for _ in range(600)]
+    copied = "Snorkel " + prose(200)
+    rows += [(f"{copied} {k}{prose(1)}", 1) for k in range(60)]
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    assert "grumblehead" in model.weights and "snorkel" not in model.weights
+
+
+def test_labels_are_bounded_with_toxic_ones_first(spark):
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)] + [(None, "x")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(50)] + [(3, None), (None, 1)], "doc_id long, toxic int")
+    assert toxicity.labelled_texts(docs, labels).count() == 50
+    few = toxicity.labelled_texts(docs, labels, most=8).collect()
+    assert len(few) == 8 and sum(r.toxic for r in few) == 5
