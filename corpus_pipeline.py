@@ -21,8 +21,9 @@ from prodflow.llm.storage import table, written
 def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language (no text, no letters); name the language where it is missing.
 
-    Languages are learned from the documents that name theirs.  If none does, all
-    documents with a letter stay, and their language stays unknown.
+    Languages are learned from the documents that name theirs, and a language that a
+    document names is taken as right: the prediction fills in missing ones.  If no
+    document names one, all with a letter stay, and their language stays unknown.
     """
     model = language_id.fit(docs)
     if not model.languages:
@@ -34,13 +35,15 @@ def with_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Documents without an id cannot be compared and stay.
+    Rows are told apart by id and text, so an id that stands for several texts loses
+    none of them but copies.  Documents without an id cannot be compared and stay.
     """
-    repeated = ngram_join.near_duplicates(docs).where("n_links > 0").groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
-    rows = docs.join(repeated, "doc_id", "left").where("class_id is null or class_id = doc_id")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))  # rows that share an id and a class
-    rows = rows.withColumn("copy", F.when(F.col("class_id").isNotNull(), copy).otherwise(1))
-    return rows.where("copy = 1").select(docs.columns)
+    found = ngram_join.near_duplicates(docs).where("n_links > 0").groupBy(F.col("doc_id").alias("id"), "text_key").agg(F.min("class_id").alias("class_id"))
+    same = (F.col("doc_id") == F.col("id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("text_key"))
+    rows = docs.join(found, same, "left").where("class_id is null or class_id = doc_id")
+    copy = F.row_number().over(Window.partitionBy("class_id").orderBy("text"))  # rows that share the id that stays
+    kept = rows.where("class_id is not null").withColumn("copy", copy).where("copy = 1").select(docs.columns)
+    return rows.where("class_id is null").select(docs.columns).unionAll(kept)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
