@@ -118,3 +118,19 @@ def landed_file_integrity(lines: DataFrame, listing: DataFrame, raw_prefix: str
         F.coalesce(F.col("line_bytes"), F.lit(0)).cast("bigint").alias("line_bytes"),
         "listed_bytes", status.alias("status"),
     )
+
+
+DEAD_LETTER_KEY = r"^errors/([^/]+)/(\d{4}/\d{2}/\d{2}/\d{2})/([^/_.][^/]*)$"
+
+
+def dead_letter_files_by_hour(listing: DataFrame) -> DataFrame:
+    """Files and bytes per error type and hour, for keys ``errors/TYPE/YYYY/MM/DD/HH/NAME``.
+
+    The hour is the one that the key names (UTC), as a file may be written later.
+    Hidden files, folder markers and keys that name no real hour are left out.
+    """
+    part = lambda k: F.regexp_extract("object_key", DEAD_LETTER_KEY, k)
+    found = listing.where(F.col("object_key").rlike(DEAD_LETTER_KEY) & ~F.col("object_key").endswith("_$folder$"))
+    hour = F.try_to_timestamp(F.concat(F.replace(part(2), F.lit("/"), F.lit(" ")), F.lit(" +00:00")), F.lit("yyyy MM dd HH XXX"))
+    return found.select(part(1).alias("error_type"), hour.alias("hour"), "size_bytes").where("hour is not null").groupBy("error_type", "hour").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes"))

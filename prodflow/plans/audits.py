@@ -71,6 +71,10 @@ def refresh_raw_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.partitions_in_listing(T.object_listing(spark, tables_dir))
 
 
+def dead_letter_files_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.dead_letter_files_by_hour(T.object_listing(spark, tables_dir))
+
+
 def landed_file_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.landed_file_integrity(T.landed_lines(spark, tables_dir), T.object_listing(spark, tables_dir))
 

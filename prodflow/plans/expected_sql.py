@@ -95,6 +95,33 @@ SELECT Company, precio_promedio, overall_avg, precio_promedio - overall_avg AS d
 FROM brands, overall WHERE precio_promedio > overall_avg
 """
 
+PRICE_OUTLIERS_BY_BRAND_SQL = f"""
+WITH {_LANDED_RECORDS},
+priced AS (SELECT file_key, line_no, laptop_ID, Company, Price_euros FROM recs WHERE isfinite(Price_euros)),
+centred AS (SELECT *, median(Price_euros) OVER (PARTITION BY Company) AS median_price FROM priced),
+spread AS (SELECT *, median(abs(Price_euros - median_price)) OVER (PARTITION BY Company) AS mad FROM centred)
+SELECT *, CASE WHEN mad > 0 THEN abs(Price_euros - median_price) / mad END AS deviations
+FROM spread WHERE abs(Price_euros - median_price) > 5 * mad
+"""
+
+PUBLISH_DELIVERY_COUNTS_FAILURES_SQL = """
+WITH sizes AS (SELECT file_name, CAST(json_array_length(content) AS BIGINT) AS offered FROM seed_files),
+failed AS (SELECT DISTINCT file_name, element_index FROM failed_writes)
+SELECT file_name, offered, offered - (SELECT count(*) FROM failed f WHERE f.file_name = s.file_name
+                                      AND element_index >= 0 AND element_index < offered) AS sent
+FROM sizes s
+"""
+
+DEAD_LETTER_FILES_BY_HOUR_SQL = r"""
+WITH keys AS (
+  SELECT string_split(object_key, '/') AS p, size_bytes FROM object_listing
+  WHERE regexp_full_match(object_key, 'errors/[^/]+/[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/_.][^/]*') AND NOT suffix(object_key, '_$folder$')
+)
+SELECT p[2] AS error_type, timezone('UTC', try_strptime(concat_ws('-', p[3], p[4], p[5], p[6]), '%Y-%m-%d-%H')) AS hour,
+       count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM keys GROUP BY 1, 2 HAVING hour IS NOT NULL
+"""
+
 TOP_BRANDS_BY_AVG_PRICE_SQL = f"""
 WITH {_LANDED_RECORDS},
 report AS (
@@ -448,6 +475,9 @@ FROM ranked WHERE rn = 1 GROUP BY Company
 # Query name -> statement of its expected result.
 EXPECTED: dict[str, str] = {
     "brand_price_report": BRAND_PRICE_REPORT_SQL,
+    "price_outliers_by_brand": PRICE_OUTLIERS_BY_BRAND_SQL,
+    "publish_delivery_counts_failures": PUBLISH_DELIVERY_COUNTS_FAILURES_SQL,
+    "dead_letter_files_by_hour": DEAD_LETTER_FILES_BY_HOUR_SQL,
     "opsys_price_report": OPSYS_PRICE_REPORT_SQL,
     "daily_brand_report": DAILY_BRAND_REPORT_SQL,
     "brand_report_by_date": BRAND_REPORT_BY_DATE_SQL,

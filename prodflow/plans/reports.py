@@ -19,6 +19,7 @@ from prodflow.functions import json_record as J
 from prodflow.operators import approx as A
 from prodflow.operators import records as R
 from prodflow.operators import reports as RP
+from prodflow.operators.medians import exact_medians
 from prodflow.plans import catalog as C
 from prodflow.sinks.files import sink_parquet_snappy
 from prodflow.sources import tables as T
@@ -275,6 +276,32 @@ def resolve_price_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def price_outliers(products: DataFrame, threshold: float) -> DataFrame:
+    """``products (Company, Price_euros, ...)`` priced more than ``threshold`` median absolute deviations from their brand's median.
+
+    Adds ``median_price``, ``mad`` and ``deviations``, the distance in such deviations.
+    Where at least half of a brand's prices are equal, ``mad`` is 0: every other price
+    is listed, with null deviations.  Records without a finite price are left out.
+    """
+    priced = products.where(F.abs("Price_euros") < float("inf"))
+
+    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        medians = exact_medians(rows, "Company", value).select(F.col("Company").alias("brand"), F.col("median").alias(name))
+        return rows.join(medians, F.col("Company").eqNullSafe(F.col("brand"))).drop("brand")
+
+    rows = with_median(priced, "Price_euros", "median_price").withColumn("distance", F.abs(F.col("Price_euros") - F.col("median_price")))
+    far = with_median(rows, "distance", "mad").where(F.col("distance") > threshold * F.col("mad"))
+    return far.withColumn("deviations", F.try_divide("distance", "mad")).drop("distance")
+
+
+def price_outliers_by_brand(spark: SparkSession, tables_dir: str, threshold: float = 5.0) -> DataFrame:
+    """Landed records whose price lies far from their brand's median, likely mis-keyed."""
+    path = S.work_dir(spark, "priced")
+    columns = ["file_key", "line_no", "laptop_ID", "Company", "Price_euros"]
+    landed_products(spark, tables_dir, keep=["file_key", "line_no"]).select(columns).write.parquet(path)  # parsed once
+    return price_outliers(spark.read.parquet(path), threshold).select(*columns, "median_price", "mad", "deviations")
+
+
 def approx_distinct_ids_per_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_distinct_ids(landed_products(spark, tables_dir), "Company")
 

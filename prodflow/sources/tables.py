@@ -18,6 +18,9 @@ SCHEMAS = {
         "meta STRUCT<partition_key: STRING, sequence_number: STRING, shard_id: STRING>"
     ),
     "landed_lines": "file_key STRING, line_no BIGINT, processing_date STRING, line STRING",
+    "failed_writes": (
+        "failure_id BIGINT, file_name STRING, element_index BIGINT, error_code STRING, error_message STRING, failed_at TIMESTAMP"
+    ),
     "object_listing": "object_key STRING, size_bytes BIGINT, last_modified TIMESTAMP, etag STRING, storage_class STRING",
 }
 
@@ -47,5 +50,9 @@ def stream_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "stream_messages")
 
 
+def failed_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "failed_writes")
+
+
 def object_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "object_listing")

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("seed_files", "stream_messages", "delivery_records", "landed_lines", "object_listing")
+TABLES = ("seed_files", "failed_writes", "stream_messages", "delivery_records", "landed_lines", "object_listing")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:
