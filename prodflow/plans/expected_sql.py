@@ -363,6 +363,38 @@ SELECT file_name, element_index,
 FROM elements
 """
 
+def _id_of(text: str) -> str:
+    return f"""CASE WHEN json_type({text}, '$.laptop_ID') IN ('UBIGINT', 'BIGINT')
+              OR json_type({text}, '$.laptop_ID') = 'VARCHAR' AND regexp_full_match(json_extract_string({text}, '$.laptop_ID'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string({text}, '$.laptop_ID') AS BIGINT) END"""
+
+
+EXPORTED_PRODUCTS_NOT_LANDED_SQL = rf"""
+WITH {_LANDED_RECORDS}, {_SEED_ELEMENTS}, {_JUDGED},
+exported AS (SELECT {_id_of('elem')} AS laptop_ID, count(*) AS n, min(file_name) AS first_file FROM elements GROUP BY 1),
+streamed AS (SELECT {_id_of('payload')} AS laptop_ID, count(*) AS n
+             FROM (SELECT payload FROM stream_messages WHERE json_valid(payload) AND NOT regexp_matches(
+               regexp_replace(payload, '"(\\.|[^"\\])*"', '""', 'g'), '(^|[^A-Za-z])-?(NaN|Infinity)')) WHERE json_type(payload) = 'OBJECT' GROUP BY 1),
+delivered AS (SELECT {_id_of('text')} AS laptop_ID, count(*) AS n FROM (SELECT text FROM judged WHERE error_type IS NULL) GROUP BY 1)
+SELECT e.laptop_ID, e.n AS exported, coalesce(s.n, 0) AS streamed, coalesce(d.n, 0) AS delivered, first_file
+FROM exported e LEFT JOIN streamed s USING (laptop_ID) LEFT JOIN delivered d USING (laptop_ID)
+WHERE e.laptop_ID IS NOT NULL AND e.laptop_ID NOT IN (SELECT laptop_ID FROM recs WHERE laptop_ID IS NOT NULL)
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH {_LANDED_RECORDS},
+seen AS (
+  SELECT laptop_ID, CAST(json_extract_string(line, '$.processed_at') AS TIMESTAMPTZ) AS seen_at, max(Price_euros) AS price FROM recs
+  WHERE laptop_ID IS NOT NULL AND Price_euros IS NOT NULL AND json_type(line, '$.processed_at') = 'VARCHAR'
+    AND regexp_full_match(json_extract_string(line, '$.processed_at'), '[0-9-]+T[0-9:]+([.][0-9]+)?[+]00:00')
+  GROUP BY 1, 2
+),
+runs AS (SELECT *, row_number() OVER (PARTITION BY laptop_ID ORDER BY seen_at) - row_number() OVER (PARTITION BY laptop_ID, price ORDER BY seen_at) AS run FROM seen),
+periods AS (SELECT laptop_ID, min(seen_at) AS valid_from, price, count(*) AS sightings FROM runs GROUP BY laptop_ID, price, run)
+SELECT laptop_ID, valid_from, lead(valid_from) OVER (PARTITION BY laptop_ID ORDER BY valid_from) AS valid_to, price AS Price_euros, sightings
+FROM periods
+"""
+
 STREAM_KEY_COUNTS_SQL = f"""
 WITH {_SEED_ELEMENTS},
 keyed AS (
@@ -504,6 +536,8 @@ EXPECTED: dict[str, str] = {
     "dead_letter_summary": DEAD_LETTER_SUMMARY_SQL,
     "ingest_reconciliation": INGEST_RECONCILIATION_SQL,
     "redelivered_records": REDELIVERED_RECORDS_SQL,
+    "exported_products_not_landed": EXPORTED_PRODUCTS_NOT_LANDED_SQL,
+    "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
     "explode_seed_arrays": EXPLODE_SEED_ARRAYS_SQL,
     "stream_key_counts": STREAM_KEY_COUNTS_SQL,
     "publish_delivery_counts": PUBLISH_DELIVERY_COUNTS_SQL,

@@ -19,6 +19,8 @@ from prodflow.functions import json_record as J
 from prodflow.operators import approx as A
 from prodflow.operators import records as R
 from prodflow.operators import reports as RP
+from prodflow.operators.audits import parse_instant
+from prodflow.operators.history import price_history
 from prodflow.operators.medians import exact_medians
 from prodflow.plans import catalog as C
 from prodflow.sinks.files import sink_parquet_snappy
@@ -276,6 +278,13 @@ def resolve_price_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, the periods in which its landed price stayed the same."""
+    S.configure(spark)
+    recs = R.parse_records(T.landed_lines(spark, tables_dir)).withColumn("stamp", J.text_field("rec", "processed_at"))
+    return price_history(R.with_product_fields(recs, keep=["stamp"]), parse_instant(F.col("stamp")))
+
+
 def price_outliers(products: DataFrame, threshold: float) -> DataFrame:
     """``products (Company, Price_euros, ...)`` priced more than ``threshold`` median absolute deviations from their brand's median.
 
