@@ -105,4 +105,5 @@ def read_backlog_log(spark: SparkSession, landing: I.Landing) -> DataFrame:
     """One row per landed batch: its range of messages, their number and size, and how many were landed and dead-lettered."""
     if _is_empty(spark, f"{landing.root}/log", LOG):
         return spark.createDataFrame([], LOG)
-    return spark.read.schema(LOG).parquet(f"{landing.root}/log")
+    return spark.read.schema(LOG).parquet(f"{landing.root}/log").select(
+        "first_seq_no", "last_seq_no", "messages", "payload_bytes", "landed", "dead_lettered")
