@@ -68,6 +68,19 @@ SELECT processing_date, OpSys, count(*) FILTER (WHERE has_id) AS cantidad_dispos
 FROM recs GROUP BY processing_date, OpSys
 """
 
+DAILY_REPORT_RUNS_SQL = f"""
+WITH {_LANDED_RECORDS},
+named AS (
+  SELECT processing_date, 'brand' AS report, Company AS group_name, has_id, Price_euros FROM recs
+  UNION ALL
+  SELECT processing_date, 'opsys', OpSys, has_id, Price_euros FROM recs
+)
+SELECT run_date, report, group_name, count(*) FILTER (WHERE has_id) AS products,
+       avg(Price_euros) AS avg_price, min(Price_euros) AS min_price, max(Price_euros) AS max_price
+FROM (SELECT DISTINCT processing_date AS run_date FROM recs) JOIN named ON processing_date <= run_date
+GROUP BY run_date, report, group_name
+"""
+
 BRAND_OPSYS_PRICE_STATS_SQL = f"""
 WITH {_LANDED_RECORDS}
 SELECT Company, OpSys, count(*) AS records, count(*) FILTER (WHERE has_id) AS total_ids,
@@ -512,6 +525,7 @@ EXPECTED: dict[str, str] = {
     "dead_letter_files_by_hour": DEAD_LETTER_FILES_BY_HOUR_SQL,
     "opsys_price_report": OPSYS_PRICE_REPORT_SQL,
     "daily_brand_report": DAILY_BRAND_REPORT_SQL,
+    "daily_report_runs": DAILY_REPORT_RUNS_SQL,
     "brand_report_by_date": BRAND_REPORT_BY_DATE_SQL,
     "opsys_report_by_date": OPSYS_REPORT_BY_DATE_SQL,
     "brand_opsys_price_stats": BRAND_OPSYS_PRICE_STATS_SQL,

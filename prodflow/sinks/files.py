@@ -37,6 +37,6 @@ def sink_dead_letter(df: DataFrame, path: str, partition_cols: list[str], mode:
     df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols).json(path)
 
 
-def sink_parquet_snappy(df: DataFrame, path: str, mode: str = "append") -> None:
+def sink_parquet_snappy(df: DataFrame, path: str, mode: str = "append", partition_cols: list[str] | None = None) -> None:
     """Write a report as Snappy-compressed Parquet; ``append`` keeps earlier runs."""
-    df.write.mode(mode).option("compression", "snappy").parquet(path)
+    df.write.mode(mode).option("compression", "snappy").partitionBy(*(partition_cols or [])).parquet(path)
