@@ -9,36 +9,20 @@ and shows in the report of every later one.
 
 from __future__ import annotations
 
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from prodflow import session as S
 from prodflow.operators import records as R
 from prodflow.operators import reports as RP
+from prodflow.streaming.reports import keep_in_state
 
 HOURS_KEY = "Company STRING, hour TIMESTAMP"
 # What the state holds for each group, in the order of the aggregates below.
 HOURS_VALUE = "messages BIGINT, ids BIGINT, price_sum DOUBLE, prices BIGINT, max_price DOUBLE"
 
 
-def groups_in_state(spark: SparkSession, checkpoint: str, key: str, value: str) -> DataFrame:
-    """Every group of a running aggregate as of its last finished micro-batch.
-
-    ``key`` and ``value`` list the grouping columns and the aggregates' buffers with
-    their types, in order.  A stream that has finished no micro-batch has no groups.
-    """
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
-            raise
-        return spark.createDataFrame([], f"{key}, {value}")
-    fields = [F.col(part).cast(f"struct<{names}>").alias(part) for part, names in (("key", key), ("value", value))]
-    return state.select(*fields).select("key.*", "value.*")
-
-
 def brand_hours(messages: DataFrame) -> DataFrame:
     """What the messages of each UTC hour add to each brand's figures.
 
@@ -51,11 +35,9 @@ def brand_hours(messages: DataFrame) -> DataFrame:
         "records": "messages", "ids": "ids", "sum": "price_sum", "prices": "prices", "max": "max_price"})
 
 
-def run_brand_hours(messages: DataFrame, checkpoint: str, available_now: bool = False, trigger_seconds: int = 60) -> StreamingQuery:
-    """Keep the brand hours up to date; they live in the checkpoint, so nothing else is written."""
-    trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
-    return brand_hours(messages).writeStream.outputMode("update").format("noop").option(
-        "checkpointLocation", checkpoint).trigger(**trigger).start()
+def run_brand_hours(messages: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep the brand hours up to date in the checkpoint's state; ``trigger`` as in ``keep_in_state``."""
+    return keep_in_state(brand_hours(messages), checkpoint, **trigger)
 
 
 def brand_report_as_of(hours: DataFrame, before: str | None = None) -> DataFrame:

@@ -1,16 +1,18 @@
 """Running aggregates over the message stream.
 
 Aggregates keep their state in the checkpoint (partial sums and counts per
-group).  Each micro-batch emits only the groups it changed (update mode), and
-``foreachBatch`` writes them under ``batch_id=N/``; a reader takes, for every
-group, the row of the latest batch.  A batch therefore writes as many rows as
-groups it touched, however many groups exist, and a replayed batch overwrites
-its own folder.
+group), and reports read it there: a read costs as much as there are groups,
+however many micro-batches made them, and a replayed micro-batch counts once.
+
+Where others follow the changes, ``run_updates`` writes the groups that each
+micro-batch changed under ``batch_id=N/``; a replayed batch overwrites its own
+folder.  Reading all groups from these folders covers every update so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,40 @@ from prodflow.operators import records as R
 from prodflow.operators import reports as RP
 
 
+# Grouping columns of the running reports, and what their state holds for each group.
+BRAND_STATE = ("Company STRING", "total_modelos BIGINT, price_sum DOUBLE, prices BIGINT, precio_mas_alto DOUBLE")
+OPSYS_STATE = ("OpSys STRING", "cantidad_dispositivos BIGINT, price_sum DOUBLE, prices BIGINT, coste_minimo DOUBLE, coste_maximo DOUBLE")
+ARRIVALS_STATE = ("window STRUCT<start: TIMESTAMP, end: TIMESTAMP>", "messages BIGINT, payload_bytes BIGINT, max_payload_bytes BIGINT")
+KEYS_STATE = ("shard_key STRING", "messages BIGINT")
+
+
+def keep_in_state(agg: DataFrame, checkpoint: str, available_now: bool = False, trigger_seconds: int = 60) -> StreamingQuery:
+    """Keep a streaming aggregate up to date in its checkpoint; nothing else is written."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
+    return agg.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def groups_in_state(spark: SparkSession, checkpoint: str, key: str, value: str) -> DataFrame:
+    """Every group of a running aggregate as of its last finished micro-batch.
+
+    ``key`` and ``value`` list the grouping columns and the aggregates' buffers with
+    their types, in order.  A stream that has finished no micro-batch has no groups.
+    """
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return spark.createDataFrame([], f"{key}, {value}")
+    fields = [F.col(part).cast(f"struct<{names}>").alias(part) for part, names in (("key", key), ("value", value))]
+    return state.select(*fields).select("key.*", "value.*")
+
+
+def mean_price(name: str) -> Column:
+    """The mean of the prices that a group's state has summed up; null without a price."""
+    return F.try_divide("price_sum", "prices").alias(name)
+
+
 def run_updates(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,
                 trigger_seconds: int | None = 60) -> StreamingQuery:
     """Run a streaming aggregate in update mode, writing each batch's changed groups."""
