@@ -36,10 +36,12 @@ _AFTER = {True: re.compile(rb"[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\}"), False: re.
 def _quotes(raw: np.ndarray) -> np.ndarray:
     """Where texts begin and end: the quotes that no backslash escapes."""
     quotes = np.flatnonzero(raw == ord('"'))
-    if (raw == ord("\\")).any():
-        plain = np.where(raw != ord("\\"), np.arange(1, len(raw) + 1, dtype=np.int32), 0)
-        last = np.concatenate([[0], np.maximum.accumulate(plain)])  # the end of the last character before that is no backslash
-        quotes = quotes[(quotes - last[quotes]) % 2 == 0]
+    slashes = np.flatnonzero(raw == ord("\\"))
+    if len(slashes):
+        order = np.arange(len(slashes))
+        first = np.maximum.accumulate(np.where(np.diff(slashes, prepend=-2) > 1, order, 0))  # of the run that each backslash is in
+        escapes = slashes[(order - first) % 2 == 0] + 1  # what follows an odd one; the next backslash, or what the run ends at
+        quotes = quotes[~np.isin(quotes, escapes, assume_unique=True)]
     return quotes
 
 
@@ -84,9 +86,14 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts chunks ``(file_name, block, chunk, data, inside, depth, position)`` into elements and parts of such."""
+    """Cuts chunks ``(file_name, block, chunk, data, inside, depth, position)`` into elements and parts of such.
+
+    Spark hands over several chunks at once; only one of them is copied at a time.
+    """
     for batch in batches:
-        for name, block, chunk, data, inside, depth, position in zip(*(column.to_pylist() for column in batch.columns)):
+        own = (column.to_pylist() for k, column in enumerate(batch.columns) if k != 3)
+        for name, block, chunk, inside, depth, position, data in zip(*own, batch.column(3)):
+            data = data.as_buffer().to_pybytes()
             raw, found = np.frombuffer(data, np.uint8), []
             places, depths = _brackets(raw, _quotes(raw), inside)
             depths = depths + depth

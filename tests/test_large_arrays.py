@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -53,3 +54,15 @@ def test_refuses_other_elements(text):
     chunk = [["f"], [0], [0], [(text + "}").encode()], [False], [0], [0]]
     with pytest.raises(ValueError, match="not an array of objects"):
         list(L._elements([pa.RecordBatch.from_arrays(list(map(pa.array, chunk)), list("abcdefg"))]))
+
+
+def test_copies_one_chunk_at_a_time():
+    chunks, element = 24, b'{"text": "' + b"x" * (1 << 20) + b'"}'
+    own = [["f"] * chunks, [0] * chunks, list(range(chunks)), [(b"," if k else b"[") + element for k in range(chunks)],
+           [False] * chunks, [int(k > 0) for k in range(chunks)], list(range(chunks))]
+    batch = pa.RecordBatch.from_arrays(list(map(pa.array, own)), list("abcdefg"))
+    tracemalloc.start()
+    found = sum(rows.num_rows for rows in L._elements([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == chunks and peak < 12 * len(element)
