@@ -151,6 +151,12 @@ class BytePairEncoder:
         ids = self.encode_bytes(piece.encode())
         return pack(f"<{len(ids)}I", *ids)
 
+    def forget(self) -> None:
+        """Gives back the memory of remembered words and pairs; the vocabulary stays."""
+        self._after_space.forget()
+        self._pieces.forget()
+        self._fits.clear()
+
     def decode(self, ids: bytes) -> str:
         """The text of ids as ``encode`` returns them; bytes that are not UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
@@ -205,6 +211,10 @@ class Memo(dict):
                 self._older, self._held = dict(self), 0
                 self.clear()
 
+    def forget(self) -> None:
+        self.clear()
+        self._held, self._older = 0, {}
+
     def known(self, key: str) -> bool:
         """Whether the result for a key is remembered; if so, it stays for now."""
         return key in self or key in self._older and self[key] is not None
@@ -212,7 +222,11 @@ class Memo(dict):
 
 @lru_cache(maxsize=2)
 def encoder(content: str) -> BytePairEncoder:
-    """One encoder per Python worker."""
+    """One encoder per Python worker.
+
+    Workers outlive the job and go on to others, so tasks let the encoder forget its
+    words when they end.
+    """
     return BytePairEncoder(content)
 
 
@@ -233,6 +247,7 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
                      pa.array(list(map(bpe.decode, ids)), pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
+        bpe.forget()
     return _texts(docs).mapInArrow(encode, "doc_id long, n_tokens long, ids binary, decoded string")
 
 
@@ -252,6 +267,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
                 texts.append(hashlib.sha256(bpe.decode(found).encode()).hexdigest())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())],
                                              ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        bpe.forget()
     return _texts(docs).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
@@ -259,7 +275,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
-def slices(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``size`` bytes of text each (column 1)."""
     start, held = 0, 0
     for row, text in enumerate(batch.column(1)):

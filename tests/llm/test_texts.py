@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,6 +42,19 @@ def test_ids_match_the_library(spark, vocabulary):
     assert bpe.encoded(docs.limit(0), vocabulary).collect() == []
 
 
+@pytest.mark.parametrize("encode", [bpe.encoded, bpe.round_trip_digests])
+def test_tasks_leave_no_words_in_python_workers(spark, vocabulary, encode):
+    def remembered(batches):
+        for _ in batches:
+            words = bpe.encoder(vocabulary)._after_space
+            yield pa.RecordBatch.from_pydict({"words": [len(words) + len(words._older)]})
+
+    docs = spark.createDataFrame([(k, f"some words {k}") for k in range(400)], "doc_id long, text string")
+    assert encode(docs, vocabulary).count() == 400
+    encode(docs, vocabulary).collect()
+    assert {r.words for r in spark.range(0, 8, 1, 4).mapInArrow(remembered, "words long").collect()} == {0}
+
+
 def test_token_files_round_trip(spark, vocabulary):
     texts, library = odd_texts(), Tokenizer.from_str(vocabulary)
     rows = [(k * 7 % 4001, t) for k, t in enumerate(texts)]
