@@ -14,33 +14,55 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from struct import pack
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from prodflow.llm.bpe import COARSE, LOOSE, slices
+from prodflow.llm.bpe import COARSE, LOOSE, byte_letters, slices
 from prodflow.llm.files import new_file, one_task_each, open_file, task_number
 from prodflow.llm.storage import written
 
 BLOCK = 1 << 16
 KNOWN_WORDS = 700_000
-MARKS = ".,;:!?"
+RUN = 100  # words that the library encodes at once
+SPACE = byte_letters()[ord(" ")]
 MAGIC = b"TOKPLAN1"
 MANIFEST = "path string, part int, docs long, tokens long"
 
 
+class KnownPieces:
+    """The ids of pieces of text, worked out once for each different piece."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray]):
+        self._encode = encode
+        self._rows: defaultdict[str, int] = defaultdict(count().__next__)  # a new piece gets the next row
+        self.ids = encode([])
+
+    def rows(self, pieces: pa.StringArray) -> np.ndarray:
+        """Where the ids of each piece are in ``ids``; new pieces are added."""
+        different = pieces.dictionary_encode()
+        texts = different.dictionary.to_numpy(zero_copy_only=False).tolist()
+        rows = np.fromiter(map(self._rows.__getitem__, texts), np.int64, len(texts))
+        new = np.flatnonzero(rows >= len(self.ids)).tolist()
+        self.ids = pa.concat_arrays([self.ids, self._encode([texts[k] for k in new])])
+        return rows[different.indices.to_numpy()]
+
+
 class LibraryEncoder:
     """Ids from the tokenizers library.
 
     Words are encoded once and remembered: byte-level vocabularies never merge
-    across the space before a word, nor between letters and the mark after them.
+    across the space before a word.  Texts are cut into words and put together
+    from their ids as columns, so only different words cost time in Python.
     """
 
     def __init__(self, content: str):
@@ -48,29 +70,58 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._parts: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
-
-    def _learn(self, parts: set[str]) -> None:
-        if len(self._parts) > KNOWN_WORDS:
-            self._parts.clear()
-        new = list(parts - self._parts.keys())
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._parts[part] = pack(f"<{len(found.ids)}I", *found.ids)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)  # whether a token begins with a space
+        self._opens[[i for token, i in vocabulary.items() if token[:1] in (SPACE, " ")]] = True
+        self._words = KnownPieces(self._word_ids)
+
+    def _piece_ids(self, pieces: list[str]) -> pa.ListArray:
+        found = [piece.ids for piece in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return _lists(np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)))
+
+    def _word_ids(self, words: list[str]) -> pa.ListArray:
+        """The ids of words with the space before them.
+
+        The library takes many words at once, which is faster; a token that begins
+        with a space begins the next word.
+        """
+        runs = [words[at:at + RUN] for at in range(0, len(words), RUN)]
+        found = self._piece_ids([" " + " ".join(run) for run in runs])
+        ids = found.flatten().to_numpy()
+        starts = np.flatnonzero(self._opens[ids])
+        begun = np.diff(np.searchsorted(starts, found.offsets.to_numpy()))
+        if begun.tolist() == [len(run) for run in runs]:
+            return _lists(ids, np.diff(starts, append=len(ids)))
+        return self._piece_ids([" " + word for word in words])  # a special token took the space before it
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, 4 bytes each; the texts are held together, so hand in a bounded number."""
-        split = [COARSE.split(text) if LOOSE.search(text) else text.split(" ") for text in texts]
-        if len(self._words) > KNOWN_WORDS:
-            self._words.clear()
-        new = {word for words in split for word in words[1:]} - self._words.keys()
-        cut = {word: (" " + word[:-1], word[-1]) if word[:-1].isalpha() and word[-1] in MARKS else (" " + word, "") for word in new}
-        firsts = {words[0] for words in split}
-        self._learn(firsts.union(*cut.values()) if cut else firsts)
-        for word, (stem, mark) in cut.items():
-            self._words[word] = self._parts[stem] + self._parts[mark]
-        for words in split:
-            yield self._parts[words[0]] + b"".join(map(self._words.__getitem__, words[1:]))
+        if len(self._words.ids) > KNOWN_WORDS:
+            self._words = KnownPieces(self._word_ids)
+        loose = [k for k, text in enumerate(texts) if LOOSE.search(text)]
+        plain = sorted(set(range(len(texts))).difference(loose))
+        split = pa.concat_arrays([pc.split_pattern(pa.array([texts[k] for k in plain], pa.string()), " "),
+                                  pa.array([COARSE.split(texts[k]) for k in loose], pa.list_(pa.string()))])
+        pieces, starts = split.flatten(), split.offsets.to_numpy()
+        first = np.zeros(len(pieces), bool)
+        first[starts[:-1]] = True
+        # Starts of texts have no space before them; pieces of loose texts can hold several.
+        others, at = first.copy(), starts[len(plain)]
+        others[at:] |= pc.match_substring(pieces[at:], " ").to_numpy(zero_copy_only=False).astype(bool)
+        rest = KnownPieces(self._piece_ids)
+        rows = np.empty(len(pieces), np.int64)
+        rows[~others] = self._words.rows(pieces.filter(pa.array(~others)))
+        rows[others] = len(self._words.ids) + rest.rows(pa.array(
+            [piece if start else " " + piece for piece, start in zip(pieces.filter(pa.array(others)).to_pylist(), first[others])], pa.string()))
+        ids = pa.concat_arrays([self._words.ids, rest.ids]).take(pa.array(rows))
+        data, ends = ids.flatten().to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()[starts]
+        found = {k: data[start:end].tobytes() for k, start, end in zip(plain + loose, ends, ends[1:])}
+        return [found[k] for k in range(len(texts))]
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Values that follow each other as lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.uint32()))
 
 
 @lru_cache(maxsize=2)

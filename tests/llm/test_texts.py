@@ -69,6 +69,23 @@ def test_token_files_round_trip(spark, vocabulary):
     assert token_files.read_token_files(nothing).collect() == []
 
 
+def test_the_library_gets_each_word_once_and_many_at_a_time(vocabulary):
+    class Counted:
+        texts = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder, library = token_files.LibraryEncoder(vocabulary), Tokenizer.from_str(vocabulary)
+    encoder._tokenizer = Counted()
+    texts = [f"{k} " + " ".join(f"word{j}," for j in range(5000)) for k in range(3)] + ["two  spaces\n  and more "]
+    for _ in range(2):
+        ids = [np.frombuffer(found, "<u4").tolist() for found in encoder.encode(texts)]
+        assert ids == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder._tokenizer.texts < 100
+
+
 def test_archives_round_trip(spark):
     long = "é<p>" * 700_000
     pages = [(3, "http://a/\r\nX: 1", "x" * 200), (1, None, "x" * 200), (2, "u", "x" * 200), (4, "u", "small"), (5, "u", "small"), (6, "u", None), (7, "u", long)]
